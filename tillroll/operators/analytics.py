@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tillroll.config import DEFAULT_RULES, RetailRules
 from tillroll.functions.dates import weekday_name, whole_days_between
+from tillroll.operators.layer_sql import LAYER_LINES_SQL
 
 
 def _is(type_name: str) -> Column:
@@ -242,3 +243,146 @@ def cohort_retention(classified: DataFrame, rules: RetailRules = DEFAULT_RULES)
         "cohort", "months_after", "cohort_size", "active",
         (F.lit(100.0) * F.col("active") / F.col("cohort_size")).alias("retention_pct"),
     )
+
+
+# ---------------------------------------------------------------- check SQL
+# The same results restated as SQL over the raw tables (see layer_sql).
+
+RFM_SQL = LAYER_LINES_SQL + """
+SELECT CustomerID, date_sub('day', max(InvoiceDate), (SELECT max(InvoiceDate) FROM sale_lines)) AS Recency,
+       count(DISTINCT InvoiceNo) AS Frequency, sum(total_value) AS Monetary
+FROM sale_lines GROUP BY CustomerID
+"""
+
+_MEASURES_SQL = LAYER_LINES_SQL + """
+, measures AS (
+  SELECT CustomerID, StockCode, CAST(sum(Quantity) AS BIGINT) AS UnitsSold,
+         count(DISTINCT InvoiceNo) AS Transactions
+  FROM sale_lines GROUP BY CustomerID, StockCode),
+by_units AS (
+  SELECT CustomerID, StockCode, UnitsSold FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerID ORDER BY UnitsSold DESC, StockCode) AS rn FROM measures)
+  WHERE rn = 1),
+by_invoices AS (
+  SELECT CustomerID, StockCode, Transactions FROM (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY CustomerID ORDER BY Transactions DESC, StockCode) AS rn FROM measures)
+  WHERE rn = 1)
+"""
+
+TOP_PRODUCT_BY_UNITS_SQL = _MEASURES_SQL + "SELECT * FROM by_units"
+TOP_PRODUCT_BY_INVOICES_SQL = _MEASURES_SQL + "SELECT * FROM by_invoices"
+MOST_PURCHASED_PRODUCTS_SQL = _MEASURES_SQL + """
+SELECT u.CustomerID, u.StockCode, u.UnitsSold, i.Transactions
+FROM by_units u JOIN by_invoices i ON u.CustomerID = i.CustomerID AND u.StockCode = i.StockCode
+"""
+
+KPI_METRICS_SQL = LAYER_LINES_SQL + """
+, t AS (
+  SELECT COALESCE(sum(total_value) FILTER (WHERE TransactionType = 'Sale'), 0) AS gross,
+         COALESCE(sum(total_value) FILTER (WHERE TransactionType = 'Cancellation'), 0) AS cancelled,
+         COALESCE(sum(total_value) FILTER (WHERE TransactionType = 'Fee'), 0) AS fees,
+         count(DISTINCT InvoiceNo) FILTER (WHERE TransactionType = 'Sale') AS orders,
+         COALESCE(sum(Quantity) FILTER (WHERE TransactionType = 'Sale'), 0) AS units
+  FROM fact_rows)
+SELECT 'Gross Sales' AS Metrics, CAST(gross AS DOUBLE) AS Value FROM t
+UNION ALL SELECT 'Net Sales', CAST(gross + cancelled - fees AS DOUBLE) FROM t
+UNION ALL SELECT 'Total Orders', CAST(orders AS DOUBLE) FROM t
+UNION ALL SELECT 'Distinct Customers', CAST(count(*) AS DOUBLE) FROM dim_customer_rows
+UNION ALL SELECT 'Distinct Products', CAST(count(*) AS DOUBLE) FROM dim_product_rows
+UNION ALL SELECT 'Product Units Sold', CAST(units AS DOUBLE) FROM t
+"""
+
+TRANSACTION_TYPE_TOTALS_SQL = LAYER_LINES_SQL + """
+SELECT TransactionType, count(*) AS lines, CAST(sum(Quantity) AS BIGINT) AS units, sum(total_value) AS value,
+       count(DISTINCT InvoiceNo) AS invoices, count(DISTINCT CustomerID) AS customers
+FROM classified_lines GROUP BY TransactionType
+"""
+
+LOAD_TOTAL_SQL = LAYER_LINES_SQL + "SELECT sum(total_value) AS total_vendas FROM fact_rows"
+
+COUNTRY_SALES_SUMMARY_SQL = LAYER_LINES_SQL + """
+SELECT Country, gross, cancelled, fees, gross + cancelled - fees AS net, orders, customers FROM (
+  SELECT Country,
+    COALESCE(sum(total_value) FILTER (WHERE TransactionType = 'Sale'), 0) AS gross,
+    COALESCE(sum(total_value) FILTER (WHERE TransactionType = 'Cancellation'), 0) AS cancelled,
+    COALESCE(sum(total_value) FILTER (WHERE TransactionType = 'Fee'), 0) AS fees,
+    count(DISTINCT InvoiceNo) FILTER (WHERE TransactionType = 'Sale') AS orders,
+    count(DISTINCT CustomerID) FILTER (WHERE TransactionType = 'Sale' AND CustomerID <> 'Unknown') AS customers
+  FROM classified_lines GROUP BY Country)
+"""
+
+MONTHLY_KPIS_SQL = LAYER_LINES_SQL + """
+SELECT month, gross, gross + cancelled - fees AS net, orders, units, customers FROM (
+  SELECT CAST(date_trunc('month', InvoiceDate) AS DATE) AS month,
+    COALESCE(sum(total_value) FILTER (WHERE TransactionType = 'Sale'), 0) AS gross,
+    COALESCE(sum(total_value) FILTER (WHERE TransactionType = 'Cancellation'), 0) AS cancelled,
+    COALESCE(sum(total_value) FILTER (WHERE TransactionType = 'Fee'), 0) AS fees,
+    count(DISTINCT InvoiceNo) FILTER (WHERE TransactionType = 'Sale') AS orders,
+    CAST(COALESCE(sum(Quantity) FILTER (WHERE TransactionType = 'Sale'), 0) AS BIGINT) AS units,
+    count(DISTINCT CustomerID) FILTER (WHERE TransactionType = 'Sale' AND CustomerID <> 'Unknown') AS customers
+  FROM classified_lines WHERE InvoiceDate IS NOT NULL GROUP BY 1)
+"""
+
+PRODUCT_RETURN_RATES_SQL = LAYER_LINES_SQL + """
+SELECT StockCode, units_sold, units_cancelled, CAST(units_cancelled AS DOUBLE) / units_sold AS return_rate FROM (
+  SELECT StockCode,
+    CAST(sum(Quantity) FILTER (WHERE TransactionType = 'Sale') AS BIGINT) AS units_sold,
+    CAST(COALESCE(-sum(Quantity) FILTER (WHERE TransactionType = 'Cancellation'), 0) AS BIGINT) AS units_cancelled,
+    count(*) FILTER (WHERE TransactionType = 'Sale') AS sale_rows
+  FROM classified_lines GROUP BY StockCode)
+WHERE sale_rows > 0
+"""
+
+WHOLESALE_CUSTOMERS_SQL = LAYER_LINES_SQL + """
+SELECT CustomerID, sum(total_value) AS gross,
+       100.0 * sum(total_value) / (SELECT sum(total_value) FROM sale_lines) AS share_pct,
+       count(DISTINCT InvoiceNo) AS orders, count(*) AS lines,
+       CAST(sum(Quantity) AS DOUBLE) / count(*) AS units_per_line
+FROM sale_lines WHERE CustomerID <> 'Unknown' GROUP BY CustomerID
+ORDER BY gross DESC, CustomerID LIMIT 20
+"""
+
+INVOICE_BASKET_STATS_SQL = LAYER_LINES_SQL + """
+SELECT InvoiceNo, count(*) AS lines, count(DISTINCT StockCode) AS products, CAST(sum(Quantity) AS BIGINT) AS units,
+       sum(total_value) AS value, min(InvoiceDate) AS first_time, count(DISTINCT CustomerID) AS customers
+FROM sale_lines GROUP BY InvoiceNo
+"""
+
+WEEKDAY_HOUR_SALES_SQL = LAYER_LINES_SQL + """
+SELECT dayname(InvoiceDate) AS Weekday, CAST(hour(InvoiceDate) AS INTEGER) AS Hour, count(*) AS lines,
+       count(DISTINCT InvoiceNo) AS invoices, sum(total_value) AS gross
+FROM sale_lines WHERE InvoiceDate IS NOT NULL GROUP BY 1, 2
+"""
+
+CUSTOMER_PROFILE_SQL = _MEASURES_SQL + """
+, rfm_rows AS (
+  SELECT CustomerID, date_sub('day', max(InvoiceDate), (SELECT max(InvoiceDate) FROM sale_lines)) AS Recency,
+         count(DISTINCT InvoiceNo) AS Frequency, sum(total_value) AS Monetary
+  FROM sale_lines GROUP BY CustomerID),
+fav AS (
+  SELECT u.CustomerID, u.StockCode FROM by_units u
+  JOIN by_invoices i ON u.CustomerID = i.CustomerID AND u.StockCode = i.StockCode),
+money AS (
+  SELECT CustomerID, sum(total_value) FILTER (WHERE TransactionType = 'Cancellation') AS canc,
+         sum(total_value) FILTER (WHERE TransactionType = 'Fee') AS fees
+  FROM classified_lines GROUP BY CustomerID)
+SELECT d.CustomerID, k.Country, r.Recency, r.Frequency, r.Monetary, f.StockCode AS favourite,
+       COALESCE(m.canc, 0.0) AS cancelled_value, COALESCE(m.fees, 0.0) AS fees_value
+FROM dim_customer_rows d
+LEFT JOIN dim_country_rows k ON d.CountryID = k.CountryID
+LEFT JOIN rfm_rows r ON d.CustomerID = r.CustomerID
+LEFT JOIN fav f ON d.CustomerID = f.CustomerID
+LEFT JOIN money m ON d.CustomerID = m.CustomerID
+"""
+
+COHORT_RETENTION_SQL = LAYER_LINES_SQL + """
+, active_months AS (
+  SELECT DISTINCT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS month
+  FROM sale_lines WHERE InvoiceDate IS NOT NULL AND CustomerID <> 'Unknown'),
+cohorts AS (SELECT CustomerID, min(month) AS cohort FROM active_months GROUP BY CustomerID),
+sizes AS (SELECT cohort, count(*) AS cohort_size FROM cohorts GROUP BY cohort)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, a.month) AS INTEGER) AS months_after, s.cohort_size,
+       count(*) AS active, 100.0 * count(*) / s.cohort_size AS retention_pct
+FROM active_months a JOIN cohorts c ON a.CustomerID = c.CustomerID JOIN sizes s ON c.cohort = s.cohort
+GROUP BY c.cohort, months_after, s.cohort_size
+"""

@@ -40,3 +40,20 @@ def run_monitoring(log: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFr
     return g.select("camada", "runs", "successes", (F.col("runs") - F.col("successes")).alias("failures"),
                     (F.lit(100.0) * F.col("successes") / F.col("runs")).alias("success_pct"),
                     "mean_seconds", "last_run")
+
+
+# ---------------------------------------------------------------- check SQL
+# The same results restated as SQL over the run_log table.
+
+RUN_SUCCESS_RATE_SQL = """
+SELECT 100.0 * count(*) FILTER (WHERE status = 'sucesso') / NULLIF(count(*), 0) AS success_pct FROM run_log
+"""
+STAGE_MEAN_DURATION_SQL = "SELECT camada, avg(tempo_segundos) AS mean_seconds FROM run_log GROUP BY camada"
+RUN_STATUS_COUNTS_SQL = "SELECT status, count(*) AS runs FROM run_log GROUP BY status"
+RUN_MONITORING_SQL = """
+SELECT camada, count(*) AS runs, count(*) FILTER (WHERE status = 'sucesso') AS successes,
+       count(*) - count(*) FILTER (WHERE status = 'sucesso') AS failures,
+       100.0 * count(*) FILTER (WHERE status = 'sucesso') / count(*) AS success_pct,
+       avg(tempo_segundos) AS mean_seconds, max(data_execucao) AS last_run
+FROM run_log GROUP BY camada
+"""

@@ -18,6 +18,7 @@ from tillroll.config import DEFAULT_RULES, RetailRules
 from tillroll.functions.dates import parse_invoice_time
 from tillroll.functions.predicates import in_codes, is_fee_code, is_reversal, starts_with_any
 from tillroll.operators.ids import running_max_before, sequential_ids
+from tillroll.operators.layer_sql import LAYER_LINES_SQL
 
 CONTENT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
                    "UnitPrice", "CustomerID", "Country"]
@@ -210,3 +211,109 @@ __all__ = [
     "inconsistent_lines", "unparseable_dates", "description_variants", "customer_country_conflicts",
     "product_drilldown", "late_arrivals", "CONTENT_COLUMNS", "starts_with_any", "in_codes",
 ]
+
+
+# ---------------------------------------------------------------- check SQL
+# The same results restated as SQL over the raw tables (see layer_sql).
+
+BRONZE_INGEST_SQL = LAYER_LINES_SQL + """
+SELECT line_no, InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       TIMESTAMP '2011-12-10 00:00:00' AS data_ingestao, 'invoice_lines.parquet' AS fonte_arquivos
+FROM bronze_lines
+"""
+
+SILVER_BUILD_SQL = LAYER_LINES_SQL + "SELECT * FROM silver_lines"
+
+FIRST_VALID_DESCRIPTION_SQL = LAYER_LINES_SQL + "SELECT StockCode, Description FROM first_descriptions"
+
+DESCRIPTION_REPAIR_SQL = LAYER_LINES_SQL + \
+    "SELECT line_no, StockCode, original_description, Description FROM repaired_lines"
+
+REPAIR_SUMMARY_SQL = LAYER_LINES_SQL + """
+SELECT nulls_before, nulls_after, nulls_before - nulls_after AS recovered,
+       distinct_before, distinct_after, distinct_before - distinct_after AS distinct_drop
+FROM (SELECT count(*) FILTER (WHERE original_description IS NULL) AS nulls_before,
+             count(*) FILTER (WHERE Description IS NULL) AS nulls_after,
+             count(DISTINCT original_description) AS distinct_before,
+             count(DISTINCT Description) AS distinct_after
+      FROM repaired_lines)
+"""
+
+
+def _recoverability_sql(key: str, col: str) -> str:
+    return LAYER_LINES_SQL + f"""
+SELECT count(*) FILTER (WHERE {key} IS NOT NULL AND has_null) AS keys_with_null,
+       count(*) FILTER (WHERE {key} IS NOT NULL AND has_value) AS keys_with_value,
+       count(*) FILTER (WHERE {key} IS NOT NULL AND has_null AND has_value) AS keys_with_both,
+       CAST(COALESCE(sum(nulls), 0) AS BIGINT) AS null_rows
+FROM (SELECT {key}, bool_or({col} IS NULL) AS has_null, bool_or({col} IS NOT NULL) AS has_value,
+             count(*) FILTER (WHERE {col} IS NULL) AS nulls
+      FROM bronze_lines GROUP BY {key})
+"""
+
+
+NULL_RECOVERABILITY_CUSTOMER_SQL = _recoverability_sql("InvoiceNo", "CustomerID")
+NULL_RECOVERABILITY_DESCRIPTION_SQL = _recoverability_sql("StockCode", "Description")
+
+DUPLICATE_LINES_SQL = LAYER_LINES_SQL + """
+SELECT line_no, first_line_no, copy_number FROM (
+  SELECT line_no, MIN(line_no) OVER w AS first_line_no,
+         CAST(ROW_NUMBER() OVER (w ORDER BY line_no) AS BIGINT) AS copy_number
+  FROM repaired_lines
+  WINDOW w AS (PARTITION BY InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country)
+) WHERE copy_number > 1
+"""
+
+BULK_LINES_SQL = LAYER_LINES_SQL + """
+SELECT line_no, InvoiceNo, StockCode, Quantity, UnitPrice, CustomerID FROM bronze_lines WHERE Quantity > 5000
+"""
+
+INCONSISTENT_LINES_SQL = LAYER_LINES_SQL + """
+SELECT line_no, is_reversal, bad_quantity, bad_price, is_fee FROM (
+  SELECT line_no,
+    COALESCE(starts_with(InvoiceNo, 'C') OR starts_with(InvoiceNo, 'A'), false) AS is_reversal,
+    COALESCE(Quantity <= 0, false) AS bad_quantity, COALESCE(UnitPrice <= 0, false) AS bad_price,
+    COALESCE(StockCode IN ('C2', 'DOT', 'POST', 'AMAZONFEE'), false) AS is_fee
+  FROM bronze_lines)
+WHERE is_reversal OR bad_quantity OR bad_price OR is_fee
+"""
+
+UNPARSEABLE_DATES_SQL = LAYER_LINES_SQL + r"""
+SELECT line_no, InvoiceNo, InvoiceDate FROM bronze_lines
+WHERE NOT COALESCE(regexp_full_match(InvoiceDate, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}'), false)
+   OR try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') IS NULL
+"""
+
+DESCRIPTION_VARIANTS_SQL = LAYER_LINES_SQL + """
+SELECT StockCode, count(DISTINCT Description) AS variants, arg_min(Description, line_no) AS first_description,
+       count(*) AS lines
+FROM bronze_lines WHERE StockCode IS NOT NULL GROUP BY StockCode HAVING count(DISTINCT Description) >= 2
+"""
+
+CUSTOMER_COUNTRY_CONFLICTS_SQL = LAYER_LINES_SQL + """
+SELECT CustomerID, count(DISTINCT Country) AS countries, arg_min(Country, line_no) AS first_country,
+       count(*) AS lines
+FROM bronze_lines WHERE CustomerID IS NOT NULL GROUP BY CustomerID HAVING count(DISTINCT Country) >= 2
+"""
+
+PRODUCT_DRILLDOWN_SQL = LAYER_LINES_SQL + """
+, busiest AS (
+  SELECT StockCode FROM bronze_lines WHERE StockCode IS NOT NULL
+  GROUP BY StockCode ORDER BY count(*) DESC, StockCode LIMIT 1)
+SELECT b.line_no, b.InvoiceNo, b.Description, b.Quantity, b.UnitPrice, b.CustomerID,
+       count(*) FILTER (WHERE b.Description IS NULL) OVER () AS null_descriptions
+FROM bronze_lines b JOIN busiest ON b.StockCode = busiest.StockCode
+"""
+
+LATE_ARRIVALS_SQL = LAYER_LINES_SQL + r"""
+, timed AS (
+  SELECT line_no, InvoiceNo,
+    CASE WHEN regexp_full_match(InvoiceDate, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}')
+         THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS invoice_time
+  FROM bronze_lines),
+seen_before AS (
+  SELECT *, MAX(invoice_time) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+  FROM timed)
+SELECT line_no, InvoiceNo, invoice_time, seen, date_sub('minute', invoice_time, seen) AS delay_minutes
+FROM seen_before WHERE invoice_time IS NOT NULL AND invoice_time < seen - INTERVAL 1 DAY
+"""

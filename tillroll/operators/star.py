@@ -21,6 +21,7 @@ from tillroll.functions.money import line_value
 from tillroll.functions.predicates import in_codes, is_fee_code, is_reversal, transaction_type, type_rank
 from tillroll.operators.ids import sequential_ids
 from tillroll.operators.silver import first_valid_description
+from tillroll.operators.layer_sql import LAYER_LINES_SQL
 
 FACT_COLUMNS = ["line_no", "InvoiceNo", "StockCode", "CustomerID", "DateID", "Quantity",
                 "UnitPrice", "total_value", "CountryID", "TransactionType"]
@@ -121,3 +122,34 @@ def dim_product(silver: DataFrame) -> DataFrame:
     codes = silver.where(F.col("StockCode").isNotNull()).select("StockCode").distinct()
     lookup = first_valid_description(silver).withColumnRenamed("Description", "ProductDescription")
     return codes.join(lookup, "StockCode", "left").select("StockCode", "ProductDescription")
+
+
+# ---------------------------------------------------------------- check SQL
+# The same results restated as SQL over the raw tables (see layer_sql).
+
+DIM_COUNTRY_SQL = LAYER_LINES_SQL + "SELECT CountryID, Country FROM dim_country_rows"
+DIM_DATE_SQL = LAYER_LINES_SQL + "SELECT * FROM dim_date_rows"
+DIM_CUSTOMER_SQL = LAYER_LINES_SQL + "SELECT CustomerID, CountryID FROM dim_customer_rows"
+DIM_PRODUCT_SQL = LAYER_LINES_SQL + "SELECT StockCode, ProductDescription FROM dim_product_rows"
+TRANSACTION_CLASSES_SQL = LAYER_LINES_SQL + """
+SELECT line_no, InvoiceNo, StockCode, CustomerID, DateID, Quantity, UnitPrice, total_value, CountryID, TransactionType
+FROM fact_rows
+"""
+
+
+def _facts_of_type_sql(type_name: str) -> str:
+    return LAYER_LINES_SQL + f"""
+SELECT line_no, InvoiceNo, StockCode, CustomerID, DateID, Quantity, UnitPrice, total_value, CountryID
+FROM fact_rows WHERE TransactionType = '{type_name}'
+"""
+
+
+FACT_SALES_SQL = _facts_of_type_sql("Sale")
+FACT_FEES_SQL = _facts_of_type_sql("Fee")
+FACT_CANCELLATIONS_SQL = _facts_of_type_sql("Cancellation")
+UNCLASSIFIED_LINES_SQL = LAYER_LINES_SQL + """
+SELECT line_no, InvoiceNo, StockCode, Quantity, UnitPrice,
+       CASE WHEN is_rev AND is_fixed_fee THEN 'reversed_fee'
+            WHEN NOT is_rev AND NOT is_fee THEN 'non_positive' END AS reason
+FROM typed_lines WHERE TransactionType IS NULL
+"""
