@@ -11,6 +11,8 @@ deduplication so that its shuffle carries no unused text.
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,13 @@ from tillroll.operators import reports as R
 from tillroll.operators import silver as S
 from tillroll.operators import star
 from tillroll.operators.bronze import BRONZE_COLUMNS, bronze_lines, lineage_stamp
-from tillroll.sources.export import read_invoice_lines, read_run_log, table_path
+from tillroll.operators import warehouse as W
+from tillroll.plans.gold import Gold, build_gold
+from tillroll.plans.load import append_load, replace_load
+from tillroll.plans.medallion import run_medallion
+from tillroll.sources.export import (WH_COUNTRY_SCHEMA, WH_CUSTOMER_SCHEMA, WH_PRODUCT_SCHEMA, read_invoice_lines,
+                                     read_parquet_table, read_run_log, table_path)
+from tillroll.sources.tables import write_table
 
 # Ingest stamp used when a job is run without one: a fixed time and source
 # name make reruns reproducible.
@@ -335,3 +343,86 @@ def run_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def run_monitoring(spark: SparkSession, root: str) -> DataFrame:
     return M.run_monitoring(run_log(spark, root))
+
+
+# ---------------------------------------------------------------- warehouse
+
+DEFAULT_LOAD_TIME = DEFAULT_INGEST_TIME
+
+
+def wh_tables(spark: SparkSession, root: str):
+    """The existing warehouse dimensions (country, product, customer) of ``root``."""
+    return (read_parquet_table(spark, table_path(root, "wh_dim_country"), WH_COUNTRY_SCHEMA),
+            read_parquet_table(spark, table_path(root, "wh_dim_product"), WH_PRODUCT_SCHEMA),
+            read_parquet_table(spark, table_path(root, "wh_dim_customer"), WH_CUSTOMER_SCHEMA))
+
+
+def gold(spark: SparkSession, root: str) -> Gold:
+    return build_gold(silver(spark, root, CLASSIFY_COLUMNS + ["Description"]))
+
+
+def run_folder(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a writing job, under the session's warehouse folder."""
+    base = spark.conf.get("spark.sql.warehouse.dir")
+    return os.path.join(base, "tillroll_runs", f"{name}-{uuid.uuid4().hex}")
+
+
+def warehouse_fact_conform(spark: SparkSession, root: str) -> DataFrame:
+    return W.conform_fact(facts(spark, root), DEFAULT_LOAD_TIME)
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    g = gold(spark, root)
+    return W.constraint_violations(g.dim_country, g.dim_date, g.dim_customer, g.dim_product, g.fact_all)
+
+
+def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    c, p, u = wh_tables(spark, root)
+    return W.foreign_key_violations(classified(spark, root), c, p, u)
+
+
+def append_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    c, p, u = wh_tables(spark, root)
+    g = gold(spark, root)
+    return W.append_key_conflicts(g.dim_country, g.dim_product, g.dim_customer, c, p, u)
+
+
+def country_dim_merge(spark: SparkSession, root: str) -> DataFrame:
+    c, _, _ = wh_tables(spark, root)
+    return W.merge_country_dim(star.dim_country(silver(spark, root, ["Country"])), c, DEFAULT_LOAD_TIME)
+
+
+def product_dim_merge(spark: SparkSession, root: str) -> DataFrame:
+    _, p, _ = wh_tables(spark, root)
+    return W.merge_product_dim(star.dim_product(silver(spark, root, ["StockCode", "Description"])), p,
+                               DEFAULT_LOAD_TIME)
+
+
+def customer_dim_merge(spark: SparkSession, root: str) -> DataFrame:
+    c, _, u = wh_tables(spark, root)
+    sv, countries, dates = gold_dims(spark, root)
+    customers = star.dim_customer(star.fact_all(star.classified_lines(sv), dates, countries))
+    merged = W.merge_country_dim(countries, c, DEFAULT_LOAD_TIME)
+    return W.merge_customer_dim(customers, countries, u, merged, DEFAULT_LOAD_TIME)
+
+
+def warehouse_replace_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the conformed gold tables into a warehouse folder (a new one by default)."""
+    target = target or run_folder(spark, "warehouse")
+    return replace_load(spark, gold(spark, root), target, DEFAULT_LOAD_TIME)
+
+
+def warehouse_append_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the day's gold tables onto the earlier load held by the wh_ tables of ``root``."""
+    if target is None:
+        target = run_folder(spark, "warehouse-append")
+        c, p, u = wh_tables(spark, root)
+        for name, df in [("dim_country", c), ("dim_product", p), ("dim_customer", u)]:
+            write_table(df, target, name)
+    return append_load(spark, gold(spark, root), target, DEFAULT_LOAD_TIME)
+
+
+def medallion_batch_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Run bronze, silver, gold and load over the export of ``root`` into a pipeline folder."""
+    target = target or run_folder(spark, "medallion")
+    return run_medallion(spark, table_path(root, "invoice_lines"), target, DEFAULT_INGEST_TIME, DEFAULT_SOURCE)

@@ -83,12 +83,13 @@ def unclassified_lines(silver: DataFrame, rules: RetailRules = DEFAULT_RULES) ->
             .select("line_no", "InvoiceNo", "StockCode", "Quantity", "UnitPrice", reason.alias("reason")))
 
 
-def fact_all(classified: DataFrame, dates: DataFrame, countries: DataFrame) -> DataFrame:
+def fact_all(classified: DataFrame, dates: DataFrame, countries: DataFrame,
+             extra: list[str] | None = None) -> DataFrame:
     """The fact table: classified lines with DateID and CountryID (null on a miss)."""
     d = dates.select("InvoiceDate", "DateID")
     c = countries.select("Country", "CountryID")
     return (classified.join(d, "InvoiceDate", "left").join(c, "Country", "left")
-            .select(*FACT_COLUMNS))
+            .select(*FACT_COLUMNS, *(extra or [])))
 
 
 def facts_of_type(facts: DataFrame, type_name: str) -> DataFrame:

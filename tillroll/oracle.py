@@ -12,6 +12,7 @@ from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
 from tillroll.operators import silver as S
 from tillroll.operators import star
+from tillroll.operators import warehouse as W
 
 ORACLE_SQL = {
     "bronze_ingest": S.BRONZE_INGEST_SQL,
@@ -72,4 +73,11 @@ ORACLE_SQL = {
     "stage_mean_duration": M.STAGE_MEAN_DURATION_SQL,
     "run_status_counts": M.RUN_STATUS_COUNTS_SQL,
     "run_monitoring": M.RUN_MONITORING_SQL,
+    "warehouse_fact_conform": W.WAREHOUSE_FACT_CONFORM_SQL,
+    "constraint_violations": W.CONSTRAINT_VIOLATIONS_SQL,
+    "foreign_key_violations": W.FOREIGN_KEY_VIOLATIONS_SQL,
+    "append_key_conflicts": W.APPEND_KEY_CONFLICTS_SQL,
+    "country_dim_merge": W.COUNTRY_DIM_MERGE_SQL,
+    "product_dim_merge": W.PRODUCT_DIM_MERGE_SQL,
+    "customer_dim_merge": W.CUSTOMER_DIM_MERGE_SQL,
 }
