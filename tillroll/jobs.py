@@ -32,6 +32,10 @@ from tillroll.plans.medallion import run_medallion
 from tillroll.sources.export import (WH_COUNTRY_SCHEMA, WH_CUSTOMER_SCHEMA, WH_PRODUCT_SCHEMA, read_invoice_lines,
                                      read_parquet_table, read_run_log, table_path)
 from tillroll.sources.tables import write_table
+from tillroll.streaming.jobs import stream_bronze, stream_silver
+from tillroll.streaming.jobs import stream_customer_rfm as stream_rfm
+from tillroll.streaming.jobs import stream_daily_sales as stream_daily
+from tillroll.streaming.jobs import stream_quality_counters as stream_quality
 
 # Ingest stamp used when a job is run without one: a fixed time and source
 # name make reruns reproducible.
@@ -426,3 +430,26 @@ def medallion_batch_run(spark: SparkSession, root: str, target: str | None = Non
     """Run bronze, silver, gold and load over the export of ``root`` into a pipeline folder."""
     target = target or run_folder(spark, "medallion")
     return run_medallion(spark, table_path(root, "invoice_lines"), target, DEFAULT_INGEST_TIME, DEFAULT_SOURCE)
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_bronze_ingest(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Stream the export files of ``root`` into bronze; resumable with the same ``state_root``."""
+    return stream_bronze(spark, root, state_root or run_folder(spark, "stream-bronze"), DEFAULT_SOURCE)
+
+
+def stream_silver_upsert(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    return stream_silver(spark, root, state_root or run_folder(spark, "stream-silver"), DEFAULT_SOURCE)
+
+
+def stream_daily_sales(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    return stream_daily(spark, root, state_root or run_folder(spark, "stream-daily"))
+
+
+def stream_customer_rfm(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    return stream_rfm(spark, root, state_root or run_folder(spark, "stream-rfm"))
+
+
+def stream_quality_counters(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    return stream_quality(spark, root, state_root or run_folder(spark, "stream-quality"))

@@ -43,6 +43,12 @@ def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     return bool(fs.exists(path))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def replace_table(df: DataFrame, root: str, name: str) -> int:
     """Overwrite a table with a plan that may read the same table."""
     checkpoint_dir(df.sparkSession)
