@@ -8,7 +8,7 @@ from tillroll.oracle import ORACLE_SQL
 from .compare import assert_same_rows
 from .conftest import data_dir
 
-ORDERED = {"top_products_by_revenue", "wholesale_customers"}
+ORDERED = {"top_products_by_revenue", "wholesale_customers", "approx_top_products"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES
 from tillroll.operators import analytics as A
+from tillroll.operators import approx as X
+from tillroll.operators import baskets as B
+from tillroll.operators import segments as G
 from tillroll.operators import monitoring as M
 from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
@@ -453,3 +456,37 @@ def stream_customer_rfm(spark: SparkSession, root: str, state_root: str | None =
 
 def stream_quality_counters(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
     return stream_quality(spark, root, state_root or run_folder(spark, "stream-quality"))
+
+
+# ---------------------------------------------------------------- estimates, segments, baskets
+
+def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_distinct_customers_by_country(bronze(spark, root, ["CustomerID", "Country"]))
+
+
+def approx_quantity_fences(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_quantity_fences(silver(spark, root, ["Quantity"]))
+
+
+def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return X.approx_top_products(classified(spark, root))
+
+
+def rfm_quintile_segments(spark: SparkSession, root: str) -> DataFrame:
+    return G.rfm_quintile_segments(A.rfm(classified(spark, root)))
+
+
+def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    return G.customer_segments_kmeans(A.rfm(classified(spark, root)))
+
+
+def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    return B.product_pair_counts(classified(spark, root))
+
+
+def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    return B.frequent_itemsets(classified(spark, root))
+
+
+def product_copurchase_components(spark: SparkSession, root: str) -> DataFrame:
+    return B.copurchase_components(classified(spark, root))

@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 
 from tillroll.config import DEFAULT_RULES, RetailRules
 from tillroll.functions.dates import weekday_name, whole_days_between
+from tillroll.functions.money import exact_line_value
 from tillroll.operators.layer_sql import LAYER_LINES_SQL
 
 
@@ -32,13 +33,17 @@ def _sum_if(cond: Column, col: str) -> Column:
 
 
 def rfm(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Recency (whole days to the latest sale overall), frequency and monetary value per customer."""
+    """Recency (whole days to the latest sale overall), frequency and monetary value per customer.
+
+    Monetary is summed exactly as a decimal and returned as a double, so it is
+    the same value however the partitions are combined (segments join on it).
+    """
     s = sales(classified, rules)
     latest = s.agg(F.max("InvoiceDate").alias("_latest"))
     per = s.groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("_last"),
         F.count_distinct("InvoiceNo").alias("Frequency"),
-        F.sum("total_value").alias("Monetary"),
+        F.sum(exact_line_value(rules=rules)).cast("double").alias("Monetary"),
     )
     return per.crossJoin(F.broadcast(latest)).select(
         "CustomerID",

@@ -7,6 +7,9 @@ operator code; this module only gathers them.
 """
 
 from tillroll.operators import analytics as A
+from tillroll.operators import approx as X
+from tillroll.operators import baskets as B
+from tillroll.operators import segments as G
 from tillroll.operators import monitoring as M
 from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
@@ -80,4 +83,7 @@ ORACLE_SQL = {
     "country_dim_merge": W.COUNTRY_DIM_MERGE_SQL,
     "product_dim_merge": W.PRODUCT_DIM_MERGE_SQL,
     "customer_dim_merge": W.CUSTOMER_DIM_MERGE_SQL,
+    "approx_top_products": X.APPROX_TOP_PRODUCTS_SQL,
+    "rfm_quintile_segments": G.RFM_QUINTILE_SEGMENTS_SQL,
+    "product_pair_counts": B.PRODUCT_PAIR_COUNTS_SQL,
 }

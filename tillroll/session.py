@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall-clock times, adaptive execution with
@@ -26,10 +28,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
     Jobs that cut lineage write there.  The setting belongs to the deployment;
-    the library never invents a machine-local folder for it.
+    when it is unset the folder ``_checkpoints`` under the session's warehouse
+    folder (shared storage on a cluster) is used and recorded in the session.
     """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        d = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
+        spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
     return d
