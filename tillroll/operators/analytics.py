@@ -97,6 +97,27 @@ def sales_totals(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> D
     return t.withColumn("net", F.col("gross") + F.col("cancelled") - F.col("fees"))
 
 
+def gross_sales(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
+    """Sum of total_value over sales (0 when there are none)."""
+    return sales_totals(classified, rules).select("gross")
+
+
+def net_sales(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
+    """Gross sales plus (negative) cancellations minus fees."""
+    return sales_totals(classified, rules).select("net")
+
+
+def sales_volume(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
+    """Distinct sales invoices and units sold."""
+    return sales_totals(classified, rules).select("orders", "units")
+
+
+def dimension_counts(customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows of the customer and product dimensions (placeholders and fee codes count)."""
+    return customers.agg(F.count(F.lit(1)).alias("customers")).crossJoin(
+        products.agg(F.count(F.lit(1)).alias("products")))
+
+
 def kpi_metrics(classified: DataFrame, customers: DataFrame, products: DataFrame,
                 rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """The six headline KPIs as (Metrics, Value) rows."""
@@ -234,20 +255,22 @@ def customer_profile(customers: DataFrame, countries: DataFrame, rfm_rows: DataF
 
 
 def cohort_retention(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Monthly first-purchase cohorts and how many members buy again each later month."""
+    """Monthly first-purchase cohorts and how many members buy again each later month.
+
+    One scan: (customer, month) pairs are aggregated once, a customer's cohort
+    is the minimum over their few active months (a window per customer over
+    at most one row per month), and a cohort's size is its month-0 count.
+    """
     s = sales(classified, rules).where(F.col("InvoiceDate").isNotNull() &
                                        (F.col("CustomerID") != rules.unknown_customer))
     active_months = s.select("CustomerID", F.trunc(F.to_date("InvoiceDate"), "month").alias("month")).distinct()
-    cohorts = active_months.groupBy("CustomerID").agg(F.min("month").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    with_cohort = active_months.withColumn("cohort", F.min("month").over(Window.partitionBy("CustomerID")))
     months_after = (F.year("month") * 12 + F.month("month") - F.year("cohort") * 12 - F.month("cohort"))
-    active = (active_months.join(cohorts, "CustomerID")
-              .groupBy("cohort", months_after.cast("int").alias("months_after"))
+    active = (with_cohort.groupBy("cohort", months_after.cast("int").alias("months_after"))
               .agg(F.count(F.lit(1)).alias("active")))
-    return active.join(sizes, "cohort").select(
-        "cohort", "months_after", "cohort_size", "active",
-        (F.lit(100.0) * F.col("active") / F.col("cohort_size")).alias("retention_pct"),
-    )
+    size = F.max(F.when(F.col("months_after") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.select("cohort", "months_after", size.alias("cohort_size"), "active",
+                         (F.lit(100.0) * F.col("active") / size).alias("retention_pct"))
 
 
 # ---------------------------------------------------------------- check SQL

@@ -106,20 +106,23 @@ def repair_summary(repaired: DataFrame) -> DataFrame:
 def duplicate_lines(content: DataFrame, cols: list[str] = CONTENT_COLUMNS) -> DataFrame:
     """Second and later copies of a line's content, with the first line and copy number.
 
-    Copies are numbered within their content group by line_no in bounded
-    blocks, so even a group holding a third of all lines is spread over many
+    Content groups are aggregated first (map-side combined), and only groups
+    seen at least twice go on; each is then keyed by its first line number, a
+    single long, and its copies are numbered in bounded blocks of line
+    numbers, so even a group holding a third of all lines is spread over many
     tasks.
     """
-    numbered = sequential_ids(content.select("line_no", *cols), ["line_no"], "copy_number",
-                              partition_cols=cols)
-    firsts = (content.groupBy(*cols).agg(F.min("line_no").alias("first_line_no")))
-    dupes = numbered.where(F.col("copy_number") > 1)
-    r = firsts.select(*[F.col(c).alias(f"_f_{c}") for c in cols], "first_line_no")
+    groups = (content.groupBy(*cols)
+              .agg(F.count(F.lit(1)).alias("_copies"), F.min("line_no").alias("first_line_no"))
+              .where(F.col("_copies") >= 2).drop("_copies"))
+    r = groups.select(*[F.col(c).alias(f"_g_{c}") for c in cols], "first_line_no")
     cond = None
     for c in cols:
-        t = dupes[c].eqNullSafe(r[f"_f_{c}"])
+        t = content[c].eqNullSafe(r[f"_g_{c}"])
         cond = t if cond is None else cond & t
-    return dupes.join(r, cond, "inner").select("line_no", "first_line_no", "copy_number")
+    members = content.join(r, cond, "inner").select("line_no", "first_line_no")
+    numbered = sequential_ids(members, ["line_no"], "copy_number", partition_cols=["first_line_no"])
+    return numbered.where(F.col("copy_number") > 1).select("line_no", "first_line_no", "copy_number")
 
 
 def bulk_lines(lines: DataFrame, threshold: int = DEFAULT_RULES.bulk_quantity) -> DataFrame:
@@ -173,6 +176,13 @@ def customer_country_conflicts(lines: DataFrame) -> DataFrame:
         .select("CustomerID", "countries", "first_country", "lines")
 
 
+def key_drilldown(lines: DataFrame, key: str, value, col: str = "Description") -> DataFrame:
+    """Every line whose ``key`` equals ``value`` (one product or one customer), with its null ``col`` count."""
+    rows = lines.where(F.col(key) == F.lit(value))
+    nulls = rows.agg(F.count_if(F.col(col).isNull()).alias(f"null_{col.lower()}s"))
+    return rows.crossJoin(F.broadcast(nulls))
+
+
 def busiest_code(lines: DataFrame) -> DataFrame:
     """One row: the stock code with the most lines (ties to the smallest code)."""
     return (lines.where(F.col("StockCode").isNotNull()).groupBy("StockCode").agg(F.count(F.lit(1)).alias("_n"))

@@ -92,6 +92,11 @@ def fact_all(classified: DataFrame, dates: DataFrame, countries: DataFrame,
             .select(*FACT_COLUMNS, *(extra or [])))
 
 
+def attach_date(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Facts with their InvoiceDate recovered from the date dimension (null on a miss)."""
+    return facts.join(dates.select("DateID", "InvoiceDate"), "DateID", "left")
+
+
 def facts_of_type(facts: DataFrame, type_name: str) -> DataFrame:
     """Rows of one transaction type, without the type column."""
     return facts.where(F.col("TransactionType") == type_name).drop("TransactionType")

@@ -7,8 +7,12 @@ import os
 from pyspark.sql import SparkSession
 
 # Settings every job expects: UTC wall-clock times, adaptive execution with
-# skew splitting and runtime broadcast of small join sides.
+# skew splitting and runtime broadcast of small join sides, and a code-size
+# limit matching the JVM's: the line classifiers and time parsing fuse into
+# large generated methods, and a method above 8000 bytes of bytecode is never
+# JIT-compiled, so such a stage runs faster with per-operator code.
 RECOMMENDED_CONF = {
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

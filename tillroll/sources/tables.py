@@ -63,3 +63,13 @@ def loaded_tables(spark: SparkSession, root: str, names: list[str]) -> DataFrame
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
+               properties: dict[str, str] | None = None) -> None:
+    """Write ``df`` to a JDBC table (replace or append); the driver jar must be on the classpath."""
+    df.write.mode(mode).jdbc(url, table, properties=properties or {})
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+    return spark.read.jdbc(url, table, properties=properties or {})
