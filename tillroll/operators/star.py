@@ -1,9 +1,8 @@
 """Gold star schema: four dimensions and the typed fact table.
 
 Dimensions are numbered by first appearance in the export.  Each is an
-aggregate first (one row per member with its smallest line_no), then numbered
-with ``sequential_ids``, so the numbering never sorts line-level data in one
-task.  Silver lines are classified in one pass with one ``when`` chain; the
+aggregate first (one row per member with its smallest line_no), then
+numbered, so the numbering never sorts line-level data in one task.  Silver lines are classified in one pass with one ``when`` chain; the
 fact table looks up its date and country ids with left joins against the
 dimensions, which adaptive execution broadcasts when their measured size is
 small.
@@ -13,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll.config import DEFAULT_RULES, RetailRules
 from tillroll.functions.dates import weekday_name
@@ -31,10 +31,19 @@ FACT_COLUMNS = ["line_no", "InvoiceNo", "StockCode", "CustomerID", "DateID", "Qu
 _RANK_WEIGHT = 1 << 58
 
 
-def numbered_by_first_line(silver: DataFrame, col: str, id_col: str) -> DataFrame:
-    """Distinct non-null ``col`` values numbered from 1 by their smallest line_no."""
+def numbered_by_first_line(silver: DataFrame, col: str, id_col: str, bounded: bool = True) -> DataFrame:
+    """Distinct non-null ``col`` values numbered from 1 by their smallest line_no.
+
+    The numbering runs after the aggregate, over one row per member.  For a
+    ``bounded`` member set (country names; invoice minutes, at most about
+    526,000 a year whatever the volume) one ordered window is the cheapest
+    plan; otherwise the blocked numbering of ``sequential_ids`` is used.
+    """
     firsts = (silver.where(F.col(col).isNotNull())
               .groupBy(col).agg(F.min("line_no").alias("_first_line")))
+    if bounded:
+        return firsts.withColumn(id_col, F.row_number().over(Window.orderBy("_first_line")).cast("long")) \
+            .drop("_first_line")
     return sequential_ids(firsts, ["_first_line"], id_col).drop("_first_line")
 
 
