@@ -25,9 +25,16 @@ CONTENT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "Invoice
 
 
 def first_valid_value(lines: DataFrame, key: str, col: str, order: str = "line_no") -> DataFrame:
-    """(key, col): the first non-null ``col`` per non-null ``key`` in ``order``."""
-    return (lines.where(F.col(key).isNotNull() & F.col(col).isNotNull())
-            .groupBy(key).agg(F.min_by(col, order).alias(col)))
+    """(key, col): the first non-null ``col`` per non-null ``key`` in ``order``.
+
+    ``lines`` holds one row per ``order`` value.  The first position per key is
+    a hash aggregate over a long; the text is then fetched with a semi-join on
+    (key, position).  This avoids ``min_by`` over text, which plans as a
+    sort-based aggregate that sorts every input partition.
+    """
+    valid = lines.where(F.col(key).isNotNull() & F.col(col).isNotNull()).select(key, col, order)
+    firsts = valid.groupBy(key).agg(F.min(order).alias(order))
+    return valid.join(firsts, [key, order], "left_semi").select(key, col)
 
 
 def first_valid_description(lines: DataFrame) -> DataFrame:
@@ -155,13 +162,13 @@ def unparseable_dates(lines: DataFrame, rules: RetailRules = DEFAULT_RULES) -> D
 
 
 def value_variants(lines: DataFrame, key: str, col: str, count_name: str, first_name: str) -> DataFrame:
-    """Keys whose lines carry two or more distinct non-null ``col`` values."""
+    """Keys whose lines carry two or more distinct non-null ``col`` values, with the first one."""
     g = lines.where(F.col(key).isNotNull()).groupBy(key).agg(
         F.count_distinct(col).alias(count_name),
-        F.min_by(col, F.when(F.col(col).isNotNull(), F.col("line_no"))).alias(first_name),
         F.count(F.lit(1)).alias("lines"),
-    )
-    return g.where(F.col(count_name) >= 2)
+    ).where(F.col(count_name) >= 2)
+    first = first_valid_value(lines, key, col).withColumnRenamed(col, first_name)
+    return g.join(first, key, "left")
 
 
 def description_variants(lines: DataFrame) -> DataFrame:
