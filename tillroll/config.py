@@ -24,7 +24,7 @@ class RetailRules:
     # Text columns in which the missing tokens are read as null.
     token_columns: tuple[str, ...] = ("InvoiceNo", "StockCode", "Description", "InvoiceDate", "Country")
     # Invoice time pattern of the export: M/d/yyyy H:mm.
-    invoice_time_regex: str = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+    invoice_time_regex: str = r"\A\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}\z"
     invoice_time_pattern: str = "M/d/yyyy H:mm"
     # Customer-key labels for a missing id: sales use 'Unknown', fees and
     # cancellations 'nan'.

@@ -166,6 +166,22 @@ def foreign_key_violations(classified: DataFrame, wh_country: DataFrame, wh_prod
                                        "customer_country")))
 
 
+def gold_foreign_key_violations(facts: DataFrame, customers: DataFrame, products: DataFrame,
+                                dates: DataFrame, countries: DataFrame) -> DataFrame:
+    """Fact rows whose non-null customer, product, date or country key has no gold dimension row."""
+    def orphans(col: str, dim: DataFrame, dim_col: str, relation: str) -> DataFrame:
+        keys = facts.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_rows"))
+        parent = dim.select(F.col(dim_col).alias(col)).distinct()
+        return (keys.join(parent, col, "left_anti")
+                .agg(F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("violations"))
+                .select(F.lit("fact_all").alias("table_name"), F.lit(f"{relation}_orphan").alias("rule"),
+                        "violations"))
+    return (orphans("CustomerID", customers, "CustomerID", "customer")
+            .unionByName(orphans("StockCode", products, "StockCode", "product"))
+            .unionByName(orphans("DateID", dates, "DateID", "date"))
+            .unionByName(orphans("CountryID", countries, "CountryID", "country")))
+
+
 def _differs(a: Column, b: Column) -> Column:
     return ~a.eqNullSafe(b)
 

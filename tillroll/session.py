@@ -41,3 +41,21 @@ def checkpoint_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
     return d
+
+
+def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for an input of ``input_bytes`` (compressed Parquet).
+
+    The heaviest shuffles (the bronze dedupe, the fact build) carry roughly the
+    input size, so the initial shuffle width targets ``partition_bytes`` per
+    task and adaptive execution coalesces small partitions from there; scan
+    splits use the same size.  Apply with ``spark.conf.set`` before the jobs.
+    """
+    partitions = max(200, -(-int(input_bytes * 3) // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
