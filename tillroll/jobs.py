@@ -15,7 +15,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES
 from tillroll.operators import analytics as A

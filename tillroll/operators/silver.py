@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, RetailRules
 from tillroll.functions.dates import parse_invoice_time
-from tillroll.functions.predicates import in_codes, is_fee_code, is_reversal, starts_with_any
+from tillroll.functions.predicates import is_fee_code, is_reversal
 from tillroll.operators.ids import running_max_before, sequential_ids
 from tillroll.operators.layer_sql import LAYER_LINES_SQL
 
@@ -222,12 +222,6 @@ def late_arrivals(lines: DataFrame, lag_days: int = 1, rules: RetailRules = DEFA
                        F.timestamp_diff("MINUTE", F.col("invoice_time"), F.col("seen")).alias("delay_minutes"))
 
 
-__all__ = [
-    "first_valid_value", "first_valid_description", "repair_descriptions", "silver_table",
-    "null_recoverability", "repair_summary", "duplicate_lines", "bulk_lines", "line_flags",
-    "inconsistent_lines", "unparseable_dates", "description_variants", "customer_country_conflicts",
-    "product_drilldown", "late_arrivals", "CONTENT_COLUMNS", "starts_with_any", "in_codes",
-]
 
 
 # ---------------------------------------------------------------- check SQL

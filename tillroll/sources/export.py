@@ -81,7 +81,6 @@ def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
     files were split.
     """
     from pyspark.sql import functions as F
-    from pyspark.sql.window import Window
 
     schema = T.StructType([f for f in INVOICE_LINE_SCHEMA.fields if f.name != "line_no"])
     raw = (spark.read.schema(schema)
