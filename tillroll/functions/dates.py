@@ -43,3 +43,8 @@ def weekday_name(ts: Column) -> Column:
 def whole_days_between(start: Column, end: Column) -> Column:
     """Complete 24-hour periods from start to end (23 h 59 min gives 0)."""
     return F.timestamp_diff("DAY", start, end)
+
+
+def wall_clock(at) -> Column:
+    """A timestamp_ntz literal with the wall-clock fields of ``at``, whatever the time zones."""
+    return F.lit(at.isoformat(sep=" ")).cast("timestamp_ntz")

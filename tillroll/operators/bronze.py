@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, RetailRules
+from tillroll.functions.dates import wall_clock
 from tillroll.sources.export import EXPORT_COLUMNS
 
 BRONZE_COLUMNS = ["line_no", *EXPORT_COLUMNS, "data_ingestao", "fonte_arquivos"]
@@ -36,7 +37,7 @@ def keep_line_once(df: DataFrame) -> DataFrame:
 def lineage_stamp(df: DataFrame, ingested_at: dt.datetime, source: str) -> DataFrame:
     """Stamp every row with one ingest time and one source name."""
     return df.withColumns({
-        "data_ingestao": F.lit(ingested_at).cast("timestamp_ntz"),
+        "data_ingestao": wall_clock(ingested_at),
         "fonte_arquivos": F.lit(source),
     })
 

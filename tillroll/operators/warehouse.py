@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, RetailRules
+from tillroll.functions.dates import wall_clock
 from tillroll.functions.money import exact_line_value
 from tillroll.functions.predicates import type_rank
 from tillroll.operators.ids import sequential_ids
@@ -27,7 +28,7 @@ INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
 def _ts(at: dt.datetime) -> Column:
-    return F.lit(at).cast("timestamp_ntz")
+    return wall_clock(at)
 
 
 def conform_fact(facts: DataFrame, loaded_at: dt.datetime, rules: RetailRules = DEFAULT_RULES,
