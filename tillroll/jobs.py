@@ -351,6 +351,10 @@ def run_monitoring(spark: SparkSession, root: str) -> DataFrame:
     return M.run_monitoring(run_log(spark, root))
 
 
+def run_daily_health(spark: SparkSession, root: str) -> DataFrame:
+    return M.run_daily_health(run_log(spark, root))
+
+
 # ---------------------------------------------------------------- warehouse
 
 DEFAULT_LOAD_TIME = DEFAULT_INGEST_TIME

@@ -42,6 +42,34 @@ def run_monitoring(log: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFr
                     "mean_seconds", "last_run")
 
 
+def run_daily_health(log: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
+    """Per run date: did every stage succeed, how many failures and retries, seconds and rows loaded.
+
+    Rows appended twice are counted once.  A retry is a second run of a stage
+    on the same date; ``completed`` holds when each of the stages has a
+    successful run that date.
+    """
+    ok = F.col("status") == rules.status_success
+    per_stage = log.distinct().groupBy(F.to_date("data_execucao").alias("run_date"), "camada").agg(
+        F.count(F.lit(1)).alias("_runs"),
+        F.count_if(ok).alias("_ok"),
+        F.sum(F.when(ok, F.col("tempo_segundos"))).alias("_secs"),
+        F.max(F.when(ok, F.col("registros_processados"))).alias("_rows"),
+    )
+    stages = F.array(*[F.lit(x) for x in rules.stages])
+    day = per_stage.groupBy("run_date").agg(
+        F.count_if((F.col("_ok") > 0) & F.array_contains(stages, F.col("camada"))).alias("stages_succeeded"),
+        F.sum(F.col("_runs") - F.col("_ok")).alias("failures"),
+        F.sum(F.greatest(F.col("_runs") - F.lit(1), F.lit(0))).alias("retries"),
+        F.round(F.coalesce(F.sum("_secs"), F.lit(0.0)), 2).alias("total_seconds"),
+        F.max(F.when(F.col("camada") == rules.stages[-1], F.col("_rows"))).alias("rows_loaded"),
+    )
+    return day.select("run_date", "stages_succeeded", F.col("failures").cast("long").alias("failures"),
+                      F.col("retries").cast("long").alias("retries"),
+                      (F.col("stages_succeeded") == len(rules.stages)).alias("completed"),
+                      "total_seconds", "rows_loaded")
+
+
 # ---------------------------------------------------------------- check SQL
 # The same results restated as SQL over the run_log table.
 
@@ -57,3 +85,19 @@ SELECT camada, count(*) AS runs, count(*) FILTER (WHERE status = 'sucesso') AS s
        avg(tempo_segundos) AS mean_seconds, max(data_execucao) AS last_run
 FROM run_log GROUP BY camada
 """
+
+RUN_DAILY_HEALTH_SQL = """
+WITH per_stage AS (
+  SELECT CAST(data_execucao AS DATE) AS run_date, camada, count(*) AS runs,
+         count(*) FILTER (WHERE status = 'sucesso') AS ok,
+         sum(tempo_segundos) FILTER (WHERE status = 'sucesso') AS secs,
+         max(registros_processados) FILTER (WHERE status = 'sucesso') AS rows_ok
+  FROM (SELECT DISTINCT * FROM run_log) GROUP BY 1, 2)
+SELECT run_date,
+  count(*) FILTER (WHERE ok > 0 AND camada IN ('bronze', 'silver', 'gold', 'load')) AS stages_succeeded,
+  CAST(sum(runs - ok) AS BIGINT) AS failures, CAST(sum(greatest(runs - 1, 0)) AS BIGINT) AS retries,
+  count(*) FILTER (WHERE ok > 0 AND camada IN ('bronze', 'silver', 'gold', 'load')) = 4 AS completed,
+  round(COALESCE(sum(secs), 0.0), 2) AS total_seconds,
+  max(rows_ok) FILTER (WHERE camada = 'load') AS rows_loaded
+FROM per_stage GROUP BY run_date
+"""

@@ -76,6 +76,7 @@ ORACLE_SQL = {
     "stage_mean_duration": M.STAGE_MEAN_DURATION_SQL,
     "run_status_counts": M.RUN_STATUS_COUNTS_SQL,
     "run_monitoring": M.RUN_MONITORING_SQL,
+    "run_daily_health": M.RUN_DAILY_HEALTH_SQL,
     "warehouse_fact_conform": W.WAREHOUSE_FACT_CONFORM_SQL,
     "constraint_violations": W.CONSTRAINT_VIOLATIONS_SQL,
     "foreign_key_violations": W.FOREIGN_KEY_VIOLATIONS_SQL,
