@@ -43,9 +43,9 @@ def run_monitoring(log: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFr
 
 
 def run_daily_health(log: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Per run date: did every stage succeed, how many failures and retries, seconds and rows loaded.
+    """Per run date: did every stage succeed, how many failures and reruns, seconds and rows loaded.
 
-    Rows appended twice are counted once.  A retry is a second run of a stage
+    Rows appended twice are counted once.  A rerun is a second run of a stage (a retry or a second daily run)
     on the same date; ``completed`` holds when each of the stages has a
     successful run that date.
     """
@@ -60,12 +60,12 @@ def run_daily_health(log: DataFrame, rules: RetailRules = DEFAULT_RULES) -> Data
     day = per_stage.groupBy("run_date").agg(
         F.count_if((F.col("_ok") > 0) & F.array_contains(stages, F.col("camada"))).alias("stages_succeeded"),
         F.sum(F.col("_runs") - F.col("_ok")).alias("failures"),
-        F.sum(F.greatest(F.col("_runs") - F.lit(1), F.lit(0))).alias("retries"),
+        F.sum(F.greatest(F.col("_runs") - F.lit(1), F.lit(0))).alias("reruns"),
         F.round(F.coalesce(F.sum("_secs"), F.lit(0.0)), 2).alias("total_seconds"),
         F.max(F.when(F.col("camada") == rules.stages[-1], F.col("_rows"))).alias("rows_loaded"),
     )
     return day.select("run_date", "stages_succeeded", F.col("failures").cast("long").alias("failures"),
-                      F.col("retries").cast("long").alias("retries"),
+                      F.col("reruns").cast("long").alias("reruns"),
                       (F.col("stages_succeeded") == len(rules.stages)).alias("completed"),
                       "total_seconds", "rows_loaded")
 
@@ -95,7 +95,7 @@ WITH per_stage AS (
   FROM (SELECT DISTINCT * FROM run_log) GROUP BY 1, 2)
 SELECT run_date,
   count(*) FILTER (WHERE ok > 0 AND camada IN ('bronze', 'silver', 'gold', 'load')) AS stages_succeeded,
-  CAST(sum(runs - ok) AS BIGINT) AS failures, CAST(sum(greatest(runs - 1, 0)) AS BIGINT) AS retries,
+  CAST(sum(runs - ok) AS BIGINT) AS failures, CAST(sum(greatest(runs - 1, 0)) AS BIGINT) AS reruns,
   count(*) FILTER (WHERE ok > 0 AND camada IN ('bronze', 'silver', 'gold', 'load')) = 4 AS completed,
   round(COALESCE(sum(secs), 0.0), 2) AS total_seconds,
   max(rows_ok) FILTER (WHERE camada = 'load') AS rows_loaded
