@@ -216,9 +216,10 @@ def most_purchased_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_metrics(spark: SparkSession, root: str) -> DataFrame:
-    fa = facts(spark, root)
-    products = star.dim_product(silver(spark, root, ["StockCode", "Description"]))
-    return A.kpi_metrics(classified(spark, root), star.dim_customer(fa), products)
+    """The six KPIs; the dimension row counts come from their keys alone, without the lookups."""
+    sv = silver(spark, root, CLASSIFY_COLUMNS)
+    cl = star.classified_lines(sv)
+    return A.kpi_metrics(cl, star.customer_keys(cl), star.product_codes(sv))
 
 
 def transaction_type_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -127,6 +127,20 @@ def dim_customer(facts: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFr
     return dim.unionByName(added)
 
 
+def customer_keys(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
+    """The customer keys of ``dim_customer`` without their country: distinct fact customers plus 'Unknown'."""
+    keys = classified.select("CustomerID").distinct()
+    spark = classified.sparkSession
+    unknown = spark.range(1).select(F.lit(rules.unknown_customer).alias("CustomerID"))
+    return keys.unionByName(unknown.join(keys.where(F.col("CustomerID") == rules.unknown_customer),
+                                         "CustomerID", "left_anti"))
+
+
+def product_codes(silver: DataFrame) -> DataFrame:
+    """The stock codes of ``dim_product``: distinct non-null codes of silver."""
+    return silver.where(F.col("StockCode").isNotNull()).select("StockCode").distinct()
+
+
 def dim_product(silver: DataFrame) -> DataFrame:
     """Every stock code of silver with the description of its first line.
 
@@ -134,7 +148,7 @@ def dim_product(silver: DataFrame) -> DataFrame:
     (or null when it has none), so the first line's text is the canonical
     description; it is looked up from the same aggregate the repair uses.
     """
-    codes = silver.where(F.col("StockCode").isNotNull()).select("StockCode").distinct()
+    codes = product_codes(silver)
     lookup = first_valid_description(silver).withColumnRenamed("Description", "ProductDescription")
     return codes.join(lookup, "StockCode", "left").select("StockCode", "ProductDescription")
 
