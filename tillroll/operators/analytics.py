@@ -77,11 +77,17 @@ def top_product_by_invoices(classified: DataFrame, rules: RetailRules = DEFAULT_
 
 
 def most_purchased_products(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Customers whose favourite by units is also their favourite by invoices."""
+    """Customers whose favourite by units is also their favourite by invoices.
+
+    The two favourites agree exactly when one (customer, product) row ranks
+    first in both orders, so both ranks are taken over one partitioning by
+    customer and no join is needed.
+    """
     m = customer_product_measures(classified, rules)
-    units = _top_by(m, "UnitsSold")
-    invoices = _top_by(m, "Transactions")
-    return units.join(invoices, ["CustomerID", "StockCode"], "inner") \
+    by_units = Window.partitionBy("CustomerID").orderBy(F.col("UnitsSold").desc(), F.col("StockCode").asc())
+    by_invoices = Window.partitionBy("CustomerID").orderBy(F.col("Transactions").desc(), F.col("StockCode").asc())
+    ranked = m.withColumns({"_ru": F.row_number().over(by_units), "_ri": F.row_number().over(by_invoices)})
+    return ranked.where((F.col("_ru") == 1) & (F.col("_ri") == 1)) \
         .select("CustomerID", "StockCode", "UnitsSold", "Transactions")
 
 
