@@ -170,7 +170,8 @@ def dim_product(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
-    return star.dim_customer(facts(spark, root))
+    sv = silver(spark, root, CLASSIFY_COLUMNS)
+    return star.dim_customer(star.with_country_ids(star.classified_lines(sv), star.dim_country(sv)))
 
 
 def transaction_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -255,11 +256,11 @@ def weekday_hour_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
-    sv, countries, dates = gold_dims(spark, root)
+    sv = silver(spark, root, CLASSIFY_COLUMNS)
+    countries = star.dim_country(sv)
     cl = star.classified_lines(sv)
-    fa = star.fact_all(cl, dates, countries)
-    return A.customer_profile(star.dim_customer(fa), countries, A.rfm(cl),
-                              A.most_purchased_products(cl), cl)
+    customers = star.dim_customer(star.with_country_ids(cl, countries))
+    return A.customer_profile(customers, countries, A.rfm(cl), A.most_purchased_products(cl), cl)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
@@ -411,8 +412,9 @@ def product_dim_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_dim_merge(spark: SparkSession, root: str) -> DataFrame:
     c, _, u = wh_tables(spark, root)
-    sv, countries, dates = gold_dims(spark, root)
-    customers = star.dim_customer(star.fact_all(star.classified_lines(sv), dates, countries))
+    sv = silver(spark, root, CLASSIFY_COLUMNS)
+    countries = star.dim_country(sv)
+    customers = star.dim_customer(star.with_country_ids(star.classified_lines(sv), countries))
     merged = W.merge_country_dim(countries, c, DEFAULT_LOAD_TIME)
     return W.merge_customer_dim(customers, countries, u, merged, DEFAULT_LOAD_TIME)
 

@@ -106,6 +106,11 @@ def attach_date(facts: DataFrame, dates: DataFrame) -> DataFrame:
     return facts.join(dates.select("DateID", "InvoiceDate"), "DateID", "left")
 
 
+def with_country_ids(classified: DataFrame, countries: DataFrame) -> DataFrame:
+    """Classified lines with their CountryID: the part of the fact table the customer dimension needs."""
+    return classified.join(countries.select("Country", "CountryID"), "Country", "left")
+
+
 def facts_of_type(facts: DataFrame, type_name: str) -> DataFrame:
     """Rows of one transaction type, without the type column."""
     return facts.where(F.col("TransactionType") == type_name).drop("TransactionType")
