@@ -121,8 +121,7 @@ def null_recoverability_description(spark: SparkSession, root: str) -> DataFrame
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
-    content = S.repair_descriptions(bronze(spark, root))
-    return S.duplicate_lines(content)
+    return S.duplicate_lines(S.repaired_content(bronze(spark, root)))
 
 
 def bulk_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -110,6 +110,19 @@ def repair_summary(repaired: DataFrame) -> DataFrame:
     )
 
 
+def repaired_content(lines: DataFrame) -> DataFrame:
+    """Line content that compares like the repaired content, without running the repair.
+
+    After the repair every line of a non-null stock code carries the same text
+    (the code's canonical description, or null when it has none), so two
+    lines with equal codes have equal repaired descriptions; only lines
+    without a code keep their own text.  Keeping Description for those lines
+    alone and nulling it elsewhere gives exactly the same equal-content groups
+    as the repaired content.
+    """
+    return lines.withColumn("Description", F.when(F.col("StockCode").isNull(), F.col("Description")))
+
+
 def duplicate_lines(content: DataFrame, cols: list[str] = CONTENT_COLUMNS) -> DataFrame:
     """Second and later copies of a line's content, with the first line and copy number.
 
