@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, RetailRules
@@ -111,25 +111,44 @@ def stream_silver(spark: SparkSession, source_folder: str, state_root: str, sour
         .parquet(silver_path).select(*SILVER_COLUMNS)
 
 
+def _in_values(col: str, values: list) -> Column:
+    """``col`` is one of ``values`` (null included when ``values`` holds None); prunes partitions."""
+    known = [v for v in values if v is not None]
+    cond = F.col(col).isin(known) if known else F.lit(False)
+    return cond | F.col(col).isNull() if any(v is None for v in values) else cond
+
+
 def stream_daily_sales(spark: SparkSession, source_folder: str, state_root: str,
                        files_per_batch: int | None = None, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Daily distinct invoices and exact revenue, updated per batch; late lines included."""
+    """Daily distinct invoices and exact revenue, updated per batch; late lines included.
+
+    (day, invoice) pairs are stored by day, so a batch checks its pairs only
+    against the days it brings; each batch stores its new pairs per day and
+    its revenue per day, and the result sums those small per-batch tables.
+    """
     pairs_path = os.path.join(state_root, "day_invoices")
+    counts_path = os.path.join(state_root, "day_new_invoices")
     sums_path = os.path.join(state_root, "day_sums")
     result_root = os.path.join(state_root, "result")
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         dated = fresh.withColumn("data", F.to_date(parse_invoice_time("InvoiceDate", rules)))
         pairs = dated.where(F.col("InvoiceNo").isNotNull()).select("data", "InvoiceNo").distinct()
-        known = read_batches(spark, pairs_path, "data date, InvoiceNo string", before=batch_id)
+        days = [r["data"] for r in pairs.select("data").distinct().collect()]
+        known = read_batches(spark, pairs_path, "InvoiceNo string, data date", before=batch_id) \
+            .where(_in_values("data", days))
         cond = pairs["data"].eqNullSafe(known["data"]) & (pairs["InvoiceNo"] == known["InvoiceNo"])
-        write_batch_part(pairs.join(known, cond, "left_anti"), pairs_path, batch_id)
+        write_batch_part(pairs.join(known, cond, "left_anti"), pairs_path, batch_id, by=["data"])
+        new_pairs = read_batches(spark, pairs_path, "InvoiceNo string, data date") \
+            .where((F.col("batch_id") == batch_id) & _in_values("data", days))
+        write_batch_part(new_pairs.groupBy("data").agg(F.count(F.lit(1)).alias("invoices")),
+                         counts_path, batch_id)
         sums = dated.groupBy("data").agg(F.sum(exact_line_value(rules=rules)).alias("value"))
         write_batch_part(sums, sums_path, batch_id)
         value = read_batches(spark, sums_path, "data date, value decimal(38,6)") \
             .groupBy("data").agg(rounded_money(F.sum("value")).alias("receita_total"))
-        invoices = read_batches(spark, pairs_path, "data date, InvoiceNo string") \
-            .groupBy(F.col("data").alias("_d")).agg(F.count(F.lit(1)).alias("total_vendas"))
+        invoices = read_batches(spark, counts_path, "data date, invoices bigint") \
+            .groupBy(F.col("data").alias("_d")).agg(F.sum("invoices").alias("total_vendas"))
         result = value.join(invoices, value["data"].eqNullSafe(invoices["_d"]), "left").select(
             "data", F.coalesce("total_vendas", F.lit(0)).cast("long").alias("total_vendas"), "receita_total")
         write_table(result, result_root, "daily_sales")
@@ -138,9 +157,18 @@ def stream_daily_sales(spark: SparkSession, source_folder: str, state_root: str,
     return read_table(spark, result_root, "daily_sales")
 
 
+# Customer state is stored in this many key buckets; a batch reads the buckets of its customers.
+CUSTOMER_BUCKETS = 64
+
+
 def stream_customer_rfm(spark: SparkSession, source_folder: str, state_root: str,
                         files_per_batch: int | None = None, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Per-customer recency, frequency and monetary value over the sales seen so far."""
+    """Per-customer recency, frequency and monetary value over the sales seen so far.
+
+    (customer, invoice) pairs are stored by customer bucket, so a batch checks
+    its pairs only against the buckets of its own customers; per-batch deltas
+    (new invoices, latest time, value) are summed into the result.
+    """
     pairs_path = os.path.join(state_root, "customer_invoices")
     delta_path = os.path.join(state_root, "customer_deltas")
     result_root = os.path.join(state_root, "result")
@@ -150,20 +178,26 @@ def stream_customer_rfm(spark: SparkSession, source_folder: str, state_root: str
                  .select(customer_text("CustomerID", rules.unknown_customer).alias("CustomerID"), "InvoiceNo",
                          parse_invoice_time("InvoiceDate", rules).alias("t"),
                          line_value().alias("total_value")))
-        pairs = sales.select("CustomerID", "InvoiceNo").distinct()
-        known = read_batches(spark, pairs_path, "CustomerID string, InvoiceNo string", before=batch_id)
-        write_batch_part(pairs.join(known, ["CustomerID", "InvoiceNo"], "left_anti"), pairs_path, batch_id)
-        write_batch_part(sales.groupBy("CustomerID").agg(F.max("t").alias("last"),
-                                                         F.sum("total_value").alias("value")),
-                         delta_path, batch_id)
-        per = read_batches(spark, delta_path, "CustomerID string, last timestamp_ntz, value double") \
-            .groupBy("CustomerID").agg(F.max("last").alias("_last"), F.sum("value").alias("Monetary"))
-        freq = read_batches(spark, pairs_path, "CustomerID string, InvoiceNo string") \
-            .groupBy("CustomerID").agg(F.count(F.lit(1)).alias("Frequency"))
+        pairs = sales.where(F.col("InvoiceNo").isNotNull()).select("CustomerID", "InvoiceNo").distinct() \
+            .withColumn("cbucket", F.pmod(F.xxhash64("CustomerID"), F.lit(CUSTOMER_BUCKETS)))
+        buckets = [r["cbucket"] for r in pairs.select("cbucket").distinct().collect()]
+        known = read_batches(spark, pairs_path, "CustomerID string, InvoiceNo string, cbucket bigint",
+                             before=batch_id).where(_in_values("cbucket", buckets))
+        new_pairs = pairs.join(known.select("CustomerID", "InvoiceNo"), ["CustomerID", "InvoiceNo"], "left_anti")
+        write_batch_part(new_pairs, pairs_path, batch_id, by=["cbucket"])
+        stored = read_batches(spark, pairs_path, "CustomerID string, InvoiceNo string, cbucket bigint") \
+            .where((F.col("batch_id") == batch_id) & _in_values("cbucket", buckets))
+        invoices = stored.groupBy("CustomerID").agg(F.count(F.lit(1)).alias("invoices"))
+        per_batch = sales.groupBy("CustomerID").agg(F.max("t").alias("last"), F.sum("total_value").alias("value"))
+        write_batch_part(per_batch.join(invoices, "CustomerID", "left")
+                         .withColumn("invoices", F.coalesce("invoices", F.lit(0))), delta_path, batch_id)
+        per = read_batches(spark, delta_path, "CustomerID string, last timestamp_ntz, value double, invoices bigint") \
+            .groupBy("CustomerID").agg(F.max("last").alias("_last"), F.sum("value").alias("Monetary"),
+                                       F.sum("invoices").alias("Frequency"))
         latest = per.agg(F.max("_last").alias("_latest"))
-        result = (per.join(freq, "CustomerID", "left").crossJoin(F.broadcast(latest))
-                  .select("CustomerID", whole_days_between(F.col("_last"), F.col("_latest")).alias("Recency"),
-                          F.coalesce("Frequency", F.lit(0)).cast("long").alias("Frequency"), "Monetary"))
+        result = per.crossJoin(F.broadcast(latest)).select(
+            "CustomerID", whole_days_between(F.col("_last"), F.col("_latest")).alias("Recency"),
+            F.col("Frequency").cast("long").alias("Frequency"), "Monetary")
         write_table(result, result_root, "rfm")
 
     run_line_stream(spark, source_folder, state_root, handle, files_per_batch, rules)

@@ -35,10 +35,14 @@ def read_line_stream(spark: SparkSession, folder: str, pattern: str = "invoice_l
     return r.parquet(folder).select("line_no", *EXPORT_COLUMNS)
 
 
-def write_batch_part(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write ``df`` as the ``batch_id`` partition of the table at ``path`` (replaces a replayed batch)."""
+def write_batch_part(df: DataFrame, path: str, batch_id: int, by: list[str] | None = None) -> None:
+    """Write ``df`` as the ``batch_id`` partitions of the table at ``path`` (replaces a replayed batch).
+
+    ``by`` adds leading partition columns (a day, a key bucket) so that later
+    batches can read only the partitions their keys fall in.
+    """
     (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+     .option("partitionOverwriteMode", "dynamic").partitionBy(*(by or []), "batch_id").parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
