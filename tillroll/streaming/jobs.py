@@ -122,8 +122,8 @@ def stream_daily_sales(spark: SparkSession, source_folder: str, state_root: str,
                        files_per_batch: int | None = None, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """Daily distinct invoices and exact revenue, updated per batch; late lines included.
 
-    (day, invoice) pairs are stored by day, so a batch checks its pairs only
-    against the days it brings; each batch stores its new pairs per day and
+    (day, invoice) pairs are stored by month, so a batch checks its pairs only
+    against the months it brings; each batch stores its new pairs per day and
     its revenue per day, and the result sums those small per-batch tables.
     """
     pairs_path = os.path.join(state_root, "day_invoices")
@@ -133,14 +133,15 @@ def stream_daily_sales(spark: SparkSession, source_folder: str, state_root: str,
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
         dated = fresh.withColumn("data", F.to_date(parse_invoice_time("InvoiceDate", rules)))
-        pairs = dated.where(F.col("InvoiceNo").isNotNull()).select("data", "InvoiceNo").distinct()
-        days = [r["data"] for r in pairs.select("data").distinct().collect()]
-        known = read_batches(spark, pairs_path, "InvoiceNo string, data date", before=batch_id) \
-            .where(_in_values("data", days))
+        pairs = (dated.where(F.col("InvoiceNo").isNotNull()).select("data", "InvoiceNo").distinct()
+                 .withColumn("month", F.trunc("data", "month")))
+        months = [r["month"] for r in pairs.select("month").distinct().collect()]
+        known = read_batches(spark, pairs_path, "data date, InvoiceNo string, month date", before=batch_id) \
+            .where(_in_values("month", months))
         cond = pairs["data"].eqNullSafe(known["data"]) & (pairs["InvoiceNo"] == known["InvoiceNo"])
-        write_batch_part(pairs.join(known, cond, "left_anti"), pairs_path, batch_id, by=["data"])
-        new_pairs = read_batches(spark, pairs_path, "InvoiceNo string, data date") \
-            .where((F.col("batch_id") == batch_id) & _in_values("data", days))
+        write_batch_part(pairs.join(known, cond, "left_anti"), pairs_path, batch_id, by=["month"])
+        new_pairs = read_batches(spark, pairs_path, "data date, InvoiceNo string, month date") \
+            .where((F.col("batch_id") == batch_id) & _in_values("month", months))
         write_batch_part(new_pairs.groupBy("data").agg(F.count(F.lit(1)).alias("invoices")),
                          counts_path, batch_id)
         sums = dated.groupBy("data").agg(F.sum(exact_line_value(rules=rules)).alias("value"))
