@@ -258,8 +258,8 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     sv = silver(spark, root, CLASSIFY_COLUMNS)
     countries = star.dim_country(sv)
     cl = star.classified_lines(sv)
-    customers = star.dim_customer(star.with_country_ids(cl, countries))
-    return A.customer_profile(customers, countries, A.rfm(cl), A.most_purchased_products(cl), cl)
+    return A.customer_profile_lines(star.with_country_ids(cl, countries), countries,
+                                    A.most_purchased_products(cl))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:

@@ -260,6 +260,47 @@ def customer_profile(customers: DataFrame, countries: DataFrame, rfm_rows: DataF
                     F.coalesce("_fees", F.lit(0.0)).alias("fees_value")))
 
 
+def customer_profile_lines(classified_with_country: DataFrame, countries: DataFrame, favourites: DataFrame,
+                           rules: RetailRules = DEFAULT_RULES) -> DataFrame:
+    """``customer_profile`` from one aggregate per customer over the classified lines.
+
+    The input carries each line's CountryID.  The first country (sale, else
+    fee, else cancellation, by line), recency, frequency and monetary value
+    over sales, and the cancelled and fee totals share the grouping by
+    customer, so they come from one aggregate; 'Unknown' is added when absent,
+    as in the customer dimension.
+    """
+    sale = _is(rules.sale)
+    rank = F.when(sale, 1).when(_is(rules.fee), 2).when(_is(rules.cancellation), 3).cast("long")
+    order = rank * F.lit(1 << 58) + F.col("line_no")
+    s = classified_with_country
+    latest = s.where(sale).agg(F.max("InvoiceDate").alias("_latest"))
+    per = s.groupBy("CustomerID").agg(
+        F.min_by("CountryID", order).alias("CountryID"),
+        F.max(F.when(sale, F.col("InvoiceDate"))).alias("_last"),
+        F.count_if(sale).alias("_sales"),
+        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("_freq"),
+        F.sum(F.when(sale, exact_line_value(rules=rules))).cast("double").alias("Monetary"),
+        _sum_if(_is(rules.cancellation), "total_value").alias("_canc"),
+        _sum_if(_is(rules.fee), "total_value").alias("_fees"),
+    )
+    spark = s.sparkSession
+    unknown = spark.range(1).select(F.lit(rules.unknown_customer).alias("CustomerID"))
+    added = unknown.join(per.where(F.col("CustomerID") == rules.unknown_customer), "CustomerID", "left_anti")
+    per = per.unionByName(added, allowMissingColumns=True)
+    has_sale = F.coalesce(F.col("_sales"), F.lit(0)) > 0
+    return (per.crossJoin(F.broadcast(latest))
+            .join(countries.select("CountryID", "Country"), "CountryID", "left")
+            .join(favourites.select("CustomerID", F.col("StockCode").alias("favourite")), "CustomerID", "left")
+            .select("CustomerID", "Country",
+                    F.when(has_sale, whole_days_between(F.col("_last"), F.col("_latest"))).alias("Recency"),
+                    F.when(has_sale, F.col("_freq")).alias("Frequency"),
+                    F.when(has_sale, F.col("Monetary")).alias("Monetary"),
+                    "favourite",
+                    F.coalesce("_canc", F.lit(0.0)).alias("cancelled_value"),
+                    F.coalesce("_fees", F.lit(0.0)).alias("fees_value")))
+
+
 def cohort_retention(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """Monthly first-purchase cohorts and how many members buy again each later month.
 
