@@ -67,8 +67,9 @@ def stream_silver(spark: SparkSession, source_folder: str, state_root: str, sour
                   files_per_batch: int | None = None, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """Silver upserted by line number per batch, descriptions repaired as first texts arrive.
 
-    Candidate first descriptions are kept per batch; a code's canonical text
-    is the candidate with the smallest line number over all batches.  Silver
+    Candidate first descriptions are kept per batch and code bucket; a code's
+    canonical text is the candidate with the smallest line number over all
+    batches, read only for the buckets the batch rebuilds.  Silver
     is stored by code bucket: a batch rebuilds only the buckets of the codes
     it brings (old rows of those buckets plus its new lines, all re-repaired),
     stages them, and overwrites those bucket partitions.
@@ -78,19 +79,21 @@ def stream_silver(spark: SparkSession, source_folder: str, state_root: str, sour
     stage_root = os.path.join(state_root, "silver_stage")
 
     def handle(fresh: DataFrame, batch_id: int) -> None:
-        cand = (fresh.where(F.col("StockCode").isNotNull() & F.col("Description").isNotNull())
-                .groupBy("StockCode").agg(F.min_by("Description", "line_no").alias("Description"),
-                                          F.min("line_no").alias("first_line")))
-        write_batch_part(cand, cand_path, batch_id)
-        canonical = (read_batches(spark, cand_path, "StockCode string, Description string, first_line bigint")
-                     .where(F.col("batch_id") <= batch_id)
-                     .groupBy("StockCode").agg(F.min_by("Description", "first_line").alias("_canonical")))
         incoming = _stamp(fresh, source).withColumns({
             "InvoiceDate": parse_invoice_time("InvoiceDate", rules),
             "original_description": F.col("Description"),
             "code_bucket": _bucket(),
         })
         buckets = [r["code_bucket"] for r in incoming.select("code_bucket").distinct().collect()]
+        cand = (fresh.where(F.col("StockCode").isNotNull() & F.col("Description").isNotNull())
+                .groupBy("StockCode").agg(F.min_by("Description", "line_no").alias("Description"),
+                                          F.min("line_no").alias("first_line"))
+                .withColumn("code_bucket", _bucket()))
+        write_batch_part(cand, cand_path, batch_id, by=["code_bucket"])
+        canonical = (read_batches(spark, cand_path,
+                                  "StockCode string, Description string, first_line bigint, code_bucket bigint")
+                     .where((F.col("batch_id") <= batch_id) & F.col("code_bucket").isin(buckets))
+                     .groupBy("StockCode").agg(F.min_by("Description", "first_line").alias("_canonical")))
         if path_exists(spark, silver_path):
             old = (spark.read.parquet(silver_path).where(F.col("code_bucket").isin(buckets))
                    .join(incoming.select("line_no"), "line_no", "left_anti"))
