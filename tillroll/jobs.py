@@ -50,6 +50,7 @@ CLASSIFY_COLUMNS = ["InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "UnitPr
 # ---------------------------------------------------------------- layers
 
 def raw_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The export as typed rows, as they arrive (copies of a line included)."""
     return read_invoice_lines(spark, table_path(root, "invoice_lines"))
 
 
@@ -90,57 +91,70 @@ def facts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- bronze / silver
 
 def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze: each line number once, missing-value tokens as null, stamped with ingest time and source."""
     return bronze_stamped(spark, root)
 
 
 def silver_build(spark: SparkSession, root: str) -> DataFrame:
+    """Silver: every bronze line with its code's canonical description and its parsed invoice time."""
     return silver_stamped(spark, root)
 
 
 def first_valid_description(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock code's first non-null description in export order (the repair lookup)."""
     return S.first_valid_description(bronze(spark, root, ["StockCode", "Description"]))
 
 
 def description_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Every line's original and repaired description."""
     b = bronze(spark, root, ["StockCode", "Description"])
     return S.repair_descriptions(b, keep_original=True) \
         .select("line_no", "StockCode", "original_description", "Description")
 
 
 def repair_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Nulls recovered and left by the repair, and how far distinct descriptions shrank."""
     b = bronze(spark, root, ["StockCode", "Description"])
     return S.repair_summary(S.repair_descriptions(b, keep_original=True))
 
 
 def null_recoverability_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Invoices with missing and with known customer ids, and missing-id lines."""
     return S.null_recoverability(bronze(spark, root, ["InvoiceNo", "CustomerID"]), "InvoiceNo", "CustomerID")
 
 
 def null_recoverability_description(spark: SparkSession, root: str) -> DataFrame:
+    """Stock codes with missing and with known descriptions, and missing-description lines."""
     return S.null_recoverability(bronze(spark, root, ["StockCode", "Description"]), "StockCode", "Description")
 
 
 def duplicate_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Second and later copies of a line's content, with the first copy and the copy number."""
     return S.duplicate_lines(S.repaired_content(bronze(spark, root)))
 
 
 def bulk_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines with more than 5000 units."""
     return S.bulk_lines(bronze(spark, root, ["InvoiceNo", "StockCode", "Quantity", "UnitPrice", "CustomerID"]))
 
 
 def inconsistent_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that are reversals, have non-positive quantity or price, or bill a fee."""
     return S.inconsistent_lines(bronze(spark, root, ["InvoiceNo", "StockCode", "Quantity", "UnitPrice"]))
 
 
 def unparseable_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose invoice time is missing or unreadable, for quarantine."""
     return S.unparseable_dates(bronze(spark, root, ["InvoiceNo", "InvoiceDate"]))
 
 
 def description_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Stock codes typed with more than one description."""
     return S.description_variants(bronze(spark, root, ["StockCode", "Description"]))
 
 
 def customer_country_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose lines name more than one country."""
     return S.customer_country_conflicts(bronze(spark, root, ["CustomerID", "Country"]))
 
 
@@ -151,67 +165,82 @@ def product_drilldown(spark: SparkSession, root: str, code: str | None = None) -
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines whose time lies over a day behind the latest time seen earlier in the export."""
     return S.late_arrivals(bronze(spark, root, ["InvoiceNo", "InvoiceDate"]))
 
 
 # ---------------------------------------------------------------- gold
 
 def dim_country(spark: SparkSession, root: str) -> DataFrame:
+    """Country dimension, numbered by first appearance."""
     return star.dim_country(silver(spark, root, ["Country"]))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """Date dimension over distinct invoice minutes, numbered by first appearance."""
     return star.dim_date(silver(spark, root, ["InvoiceDate"]))
 
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
+    """Product dimension: every stock code with its first line's description."""
     return star.dim_product(silver(spark, root, ["StockCode", "Description"]))
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Customer dimension: every fact customer with the country of their first sale, fee or cancellation."""
     sv = silver(spark, root, CLASSIFY_COLUMNS)
     return star.dim_customer(star.with_country_ids(star.classified_lines(sv), star.dim_country(sv)))
 
 
 def transaction_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table: Sale, Fee and Cancellation lines with date and country ids."""
     return facts(spark, root)
 
 
 def gold_build(spark: SparkSession, root: str) -> DataFrame:
+    """The gold fact table (as transaction_classes); the batch run also writes the other gold tables."""
     return facts(spark, root)
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sale rows of the fact table."""
     return star.facts_of_type(facts(spark, root), DEFAULT_RULES.sale)
 
 
 def fact_fees(spark: SparkSession, root: str) -> DataFrame:
+    """Fee rows of the fact table."""
     return star.facts_of_type(facts(spark, root), DEFAULT_RULES.fee)
 
 
 def fact_cancellations(spark: SparkSession, root: str) -> DataFrame:
+    """Cancellation rows of the fact table."""
     return star.facts_of_type(facts(spark, root), DEFAULT_RULES.cancellation)
 
 
 def unclassified_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Silver lines of no fact type, with the reason."""
     return star.unclassified_lines(silver(spark, root, ["InvoiceNo", "StockCode", "Quantity", "UnitPrice"]))
 
 
 # ---------------------------------------------------------------- analytics
 
 def rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
     return A.rfm(classified(spark, root))
 
 
 def top_product_by_units(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's product with the most units."""
     return A.top_product_by_units(classified(spark, root))
 
 
 def top_product_by_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's product on the most invoices."""
     return A.top_product_by_invoices(classified(spark, root))
 
 
 def most_purchased_products(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose two favourites agree, with both measures."""
     return A.most_purchased_products(classified(spark, root))
 
 
@@ -223,38 +252,47 @@ def kpi_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_type_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, units, value, invoices and customers per fact type."""
     return A.transaction_type_totals(classified(spark, root))
 
 
 def load_total(spark: SparkSession, root: str) -> DataFrame:
+    """Sum of total_value over the whole fact table."""
     return A.load_total(classified(spark, root))
 
 
 def country_sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Gross, cancelled, fee and net value, orders and customers per country."""
     return A.country_sales_summary(classified(spark, root))
 
 
 def monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """Gross, net, orders, units and customers per month."""
     return A.monthly_kpis(classified(spark, root))
 
 
 def product_return_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold and cancelled per product, and the cancelled share."""
     return A.product_return_rates(classified(spark, root))
 
 
 def wholesale_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 largest customers by gross sales."""
     return A.wholesale_customers(classified(spark, root))
 
 
 def invoice_basket_stats(spark: SparkSession, root: str) -> DataFrame:
+    """One summary row per sales invoice."""
     return A.invoice_basket_stats(classified(spark, root))
 
 
 def weekday_hour_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines, invoices and value per weekday and hour."""
     return A.weekday_hour_sales(classified(spark, root))
 
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
+    """One row per customer: country, RFM, favourite product, cancelled and fee value."""
     sv = silver(spark, root, CLASSIFY_COLUMNS)
     countries = star.dim_country(sv)
     cl = star.classified_lines(sv)
@@ -263,96 +301,118 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly first-purchase cohorts and their return in later months."""
     return A.cohort_retention(classified(spark, root))
 
 
 # ---------------------------------------------------------------- SQL reports
 
 def daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Report: distinct invoices and revenue per day."""
     return R.daily_sales(silver(spark, root, ["InvoiceNo", "InvoiceDate", "Quantity", "UnitPrice"]))
 
 
 def customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Report: known customers and mean line value per country."""
     return R.customers_by_country(silver(spark, root, ["CustomerID", "Country", "Quantity", "UnitPrice"]))
 
 
 def top_products_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Report: the ten descriptions with the highest revenue."""
     return R.top_products_by_revenue(silver(spark, root, ["StockCode", "Description", "Quantity", "UnitPrice"]))
 
 
 def sql_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The four reports run through spark.sql over silver, stacked in one long table."""
     return R.sql_reports_long(spark, silver(spark, root))
 
 
 # ---------------------------------------------------------------- quality
 
 def describe_numeric(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, std, min, quartiles and max of Quantity, UnitPrice and CustomerID."""
     return Q.describe_numeric(silver(spark, root, Q.NUMERIC_COLUMNS))
 
 
 def iqr_outliers_quantity(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity outliers by the interquartile rule over all lines."""
     return Q.iqr_outliers(silver(spark, root, ["Quantity"]))
 
 
 def completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Percentage of filled cells per checked column and overall."""
     return Q.completeness(silver_stamped(spark, root))
 
 
 def missing_values(spark: SparkSession, root: str) -> DataFrame:
+    """Null counts of the columns that have nulls."""
     return Q.missing_values(silver_stamped(spark, root))
 
 
 def uniqueness(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, repeated rows and the unique share."""
     return Q.uniqueness(silver_stamped(spark, root))
 
 
 def consistency_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Five overlapping counts of suspicious lines."""
     return Q.consistency_counts(silver(spark, root, ["InvoiceNo", "StockCode", "Quantity", "UnitPrice"]))
 
 
 def validity_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity and price outlier counts (quartiles over positive values)."""
     return Q.validity_outliers(silver(spark, root, ["Quantity", "UnitPrice"]))
 
 
 def quantity_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Equal-width histogram of positive quantities up to the 95th percentile."""
     return Q.quantity_histogram(silver(spark, root, ["Quantity"]))
 
 
 def quality_dimensions(spark: SparkSession, root: str) -> DataFrame:
+    """The four quality scores."""
     return Q.quality_dimensions(silver_stamped(spark, root))
 
 
 def quality_score(spark: SparkSession, root: str) -> DataFrame:
+    """The weighted quality score and its grade."""
     return Q.quality_score(silver_stamped(spark, root))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every quality measure, the four scores, the weighted score and the grade."""
     return Q.quality_report(silver_stamped(spark, root))
 
 
 # ---------------------------------------------------------------- run log
 
 def run_log(spark: SparkSession, root: str) -> DataFrame:
+    """The stage run log."""
     return read_run_log(spark, table_path(root, "run_log"))
 
 
 def run_success_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Share of logged stage runs that succeeded."""
     return M.run_success_rate(run_log(spark, root))
 
 
 def stage_mean_duration(spark: SparkSession, root: str) -> DataFrame:
+    """Mean seconds per stage."""
     return M.stage_mean_duration(run_log(spark, root))
 
 
 def run_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Logged runs per status."""
     return M.run_status_counts(run_log(spark, root))
 
 
 def run_monitoring(spark: SparkSession, root: str) -> DataFrame:
+    """Runs, successes, failures, success rate, mean seconds and last run per stage."""
     return M.run_monitoring(run_log(spark, root))
 
 
 def run_daily_health(spark: SparkSession, root: str) -> DataFrame:
+    """Per run date: completion, failures, reruns, seconds and rows loaded."""
     return M.run_daily_health(run_log(spark, root))
 
 
@@ -379,37 +439,44 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def warehouse_fact_conform(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table with declared types, cents, fact ids and a load time."""
     return W.conform_fact(facts(spark, root), DEFAULT_LOAD_TIME)
 
 
 def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Breaches of the warehouse's keys, required columns, lengths and ranges per rule."""
     g = gold(spark, root)
     return W.constraint_violations(g.dim_country, g.dim_date, g.dim_customer, g.dim_product, g.fact_all)
 
 
 def foreign_key_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Fact keys with no parent in the existing warehouse dimensions."""
     c, p, u = wh_tables(spark, root)
     return W.foreign_key_violations(classified(spark, root), c, p, u)
 
 
 def append_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Gold dimension members already in the warehouse, and whether they differ."""
     c, p, u = wh_tables(spark, root)
     g = gold(spark, root)
     return W.append_key_conflicts(g.dim_country, g.dim_product, g.dim_customer, c, p, u)
 
 
 def country_dim_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse country dimension merged with the gold countries."""
     c, _, _ = wh_tables(spark, root)
     return W.merge_country_dim(star.dim_country(silver(spark, root, ["Country"])), c, DEFAULT_LOAD_TIME)
 
 
 def product_dim_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse product dimension merged with the gold products."""
     _, p, _ = wh_tables(spark, root)
     return W.merge_product_dim(star.dim_product(silver(spark, root, ["StockCode", "Description"])), p,
                                DEFAULT_LOAD_TIME)
 
 
 def customer_dim_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse customer dimension merged with the gold customers."""
     c, _, u = wh_tables(spark, root)
     sv = silver(spark, root, CLASSIFY_COLUMNS)
     countries = star.dim_country(sv)
@@ -448,50 +515,62 @@ def stream_bronze_ingest(spark: SparkSession, root: str, state_root: str | None
 
 
 def stream_silver_upsert(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Stream the export files of ``root`` into silver, upserting by line number."""
     return stream_silver(spark, root, state_root or run_folder(spark, "stream-silver"), DEFAULT_SOURCE)
 
 
 def stream_daily_sales(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Stream the export files of ``root`` into daily invoices and revenue."""
     return stream_daily(spark, root, state_root or run_folder(spark, "stream-daily"))
 
 
 def stream_customer_rfm(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Stream the export files of ``root`` into per-customer RFM."""
     return stream_rfm(spark, root, state_root or run_folder(spark, "stream-rfm"))
 
 
 def stream_quality_counters(spark: SparkSession, root: str, state_root: str | None = None) -> DataFrame:
+    """Stream the export files of ``root`` into running quality counters."""
     return stream_quality(spark, root, state_root or run_folder(spark, "stream-quality"))
 
 
 # ---------------------------------------------------------------- estimates, segments, baskets
 
 def approx_distinct_customers_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct customers (HyperLogLog++) and exact lines per country."""
     return X.approx_distinct_customers_by_country(bronze(spark, root, ["CustomerID", "Country"]))
 
 
 def approx_quantity_fences(spark: SparkSession, root: str) -> DataFrame:
+    """Quantity fences from approximate quartiles, with the exact outlier count."""
     return X.approx_quantity_fences(silver(spark, root, ["Quantity"]))
 
 
 def approx_top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 codes with the most sales lines."""
     return X.approx_top_products(classified(spark, root))
 
 
 def rfm_quintile_segments(spark: SparkSession, root: str) -> DataFrame:
+    """R, F and M scores 1-5 and the segment code per named customer."""
     return G.rfm_quintile_segments(A.rfm(classified(spark, root)))
 
 
 def customer_segments_kmeans(spark: SparkSession, root: str) -> DataFrame:
+    """Customer segments from k-means over scaled log-RFM."""
     return G.customer_segments_kmeans(A.rfm(classified(spark, root)))
 
 
 def product_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of codes bought together on at least 0.1% of sales invoices."""
     return B.product_pair_counts(classified(spark, root))
 
 
 def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Item sets on at least 2% of sales invoices (FP-growth)."""
     return B.frequent_itemsets(classified(spark, root))
 
 
 def product_copurchase_components(spark: SparkSession, root: str) -> DataFrame:
+    """Products grouped by connected components of the frequent-pair graph."""
     return B.copurchase_components(classified(spark, root))
