@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -29,18 +31,27 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+    """The cluster's shared folder for intermediate data, from ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage write there.  The setting belongs to the deployment;
-    when it is unset the folder ``_checkpoints`` under the session's warehouse
-    folder (shared storage on a cluster) is used and recorded in the session.
+    The setting belongs to the deployment: driver and executors must all reach
+    the folder.  Only a local session, where they share one disk, may leave it
+    unset; a new temporary folder is then used and recorded in the session.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def work_folder(spark: SparkSession, job: str) -> str:
+    """A new folder name for one run of ``job`` under the shared folder."""
+    return os.path.join(checkpoint_dir(spark), f"{job}-{uuid.uuid4().hex}")
 
 
 def scale_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
