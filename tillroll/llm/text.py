@@ -18,6 +18,12 @@ import pyarrow.compute as pc
 WHITE = np.zeros(256, bool)
 WHITE[[9, 10, 11, 12, 13, 32]] = True
 
+# Everything in ASCII but letters and digits, for words without punctuation.
+MARKS = np.ones(256, bool)
+MARKS[128:] = False
+for _first, _last in ("09", "AZ", "az"):
+    MARKS[ord(_first):ord(_last) + 1] = False
+
 BLOCK_BYTES = 4 << 20
 _HASH_BYTES = 1 << 16
 
@@ -84,15 +90,18 @@ def hash_words(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool
     return mix(out)
 
 
-def word_blocks(column: pa.Array, lower: bool = False, hashes: bool = True) -> Iterator[WordBlock]:
-    """Blocks of whole texts of about ``BLOCK_BYTES`` each; a longer text is a block of its own."""
+def word_blocks(column: pa.Array, lower: bool = False, between: np.ndarray = WHITE) -> Iterator[WordBlock]:
+    """Blocks of whole texts of about ``BLOCK_BYTES`` each; a longer text is a block of its own.
+
+    ``between`` marks the bytes that separate words.
+    """
     offsets, everything = text_buffers(column)
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, "right")) - 1)
         bounds = offsets[first:last + 1] - offsets[first]
         data = everything[offsets[first]:offsets[last]]
-        word = ~WHITE[data]
+        word = ~between[data]
         before = np.empty(len(data), bool)
         before[:1] = False
         before[1:] = word[:-1]
@@ -102,6 +111,6 @@ def word_blocks(column: pa.Array, lower: bool = False, hashes: bool = True) -> I
         after[-1:] = False
         after[:-1] = before[1:] & word[1:]
         end = np.flatnonzero(word & ~after) + 1
-        codes = hash_words(data, start, end, lower) if hashes else np.zeros(0, np.uint64)
+        codes = hash_words(data, start, end, lower)
         yield WordBlock(first, last, data, start, end, np.searchsorted(start, bounds), codes)
         first = last
