@@ -208,3 +208,12 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's fingerprint in hex and its near-duplicate component."""
     found = near_duplicates(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """The document with the smallest doc_id of each near-duplicate group, with its columns as they were.
+
+    Rows that share a doc_id count as one document; rows without one go.
+    """
+    groups = near_duplicates(docs, shingle, max_bits)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
