@@ -27,17 +27,17 @@ from tillroll.session import checkpoint_dir
 MIN_WORDS = 50
 SPACES = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
-ODD_WORD = rf"{SYMBOLS}|^\P{{L}}+$"
+SYMBOL_END = rf"{SYMBOLS}[,.]?(?:[\x20\x09-\x0D]|$)"
 
 
 def _covered(words: Column) -> Column:
     """Words that lie in three-word windows found twice or more in the text."""
     def repeated(keys: Column) -> Column:
-        tagged = F.array_sort(F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("at"))))
+        tagged = F.sort_array(F.transform(keys, lambda key, i: F.struct(key.alias("key"), i.alias("at"))))
 
         def twice(rows: Column) -> Column:
             left = F.zip_with(rows, F.slice(rows, 2, F.size(rows)), lambda a, b: F.when(a["key"] == b["key"], F.array(a["at"], b["at"])))
-            return F.array_sort(F.array_distinct(F.flatten(F.filter(left, lambda p: p.isNotNull()))))
+            return F.sort_array(F.array_distinct(F.flatten(F.filter(left, lambda p: p.isNotNull()))))
 
         start = F.struct(F.lit(0).alias("n"), F.lit(-3).alias("last"))
         return F.aggregate(bind(tagged, twice), start, lambda s, i: F.struct(
@@ -59,12 +59,13 @@ def measures(text: Column) -> Column:
             n.cast("long").alias("n_words"), F.char_length(F.array_join(words, "")).cast("long").alias("word_chars"),
             (F.char_length(text) - without(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.char_length(text) - without("[0-9]")).cast("long").alias("n_digits"),
-            F.size(F.filter(words, lambda w: w.rlike(ODD_WORD))).cast("long").alias("n_odd_words"),
+            F.regexp_count(text, F.lit(SYMBOL_END)).cast("long").alias("n_odd_words"),
             bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             F.size(lines).cast("long").alias("n_lines"), F.size(F.array_distinct(words)).cast("long").alias("n_distinct"),
             F.when(n < 3, 0).otherwise(_covered(words)).cast("long").alias("n_repeat_words"))
 
-    return bind(F.filter(F.split(text, SPACES), lambda w: w != ""), count)
+    inner = F.btrim(text, F.lit(" \t\n\x0b\f\r"))
+    return bind(F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, SPACES)), count)
 
 
 def _vote(value: Column, good: Column, bad: Column) -> Column:
