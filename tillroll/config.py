@@ -55,7 +55,7 @@ class RetailRules:
     status_failure: str = "falha"
     stages: tuple[str, ...] = ("bronze", "silver", "gold", "load")
     # Precision used for exact money sums: a price is read as decimal(20, 6).
-    price_precision: int = 20
+    price_precision: int = 24
     price_scale: int = 6
     # Warehouse country used for an unknown country.
     unknown_country: str = "Desconhecido"

@@ -22,10 +22,20 @@ def line_value(qty="Quantity", price="UnitPrice") -> Column:
 
 
 def exact_line_value(qty="Quantity", price="UnitPrice", rules: RetailRules = DEFAULT_RULES) -> Column:
-    """Quantity x UnitPrice as an exact decimal."""
+    """Quantity x UnitPrice as an exact decimal; null if the price is too large for one."""
     q = F.col(qty) if isinstance(qty, str) else qty
     p = F.col(price) if isinstance(price, str) else price
-    return q.cast("decimal(20,0)") * p.cast(f"decimal({rules.price_precision},{rules.price_scale})")
+    return q.cast("decimal(20,0)") * p.try_cast(f"decimal({rules.price_precision},{rules.price_scale})")
+
+
+def rounded_mean(total: Column, count: Column) -> Column:
+    """``total / count`` to 2 places, half away from zero, from the exact quotient, as a double.
+
+    Dividing decimals first would round twice: 0.00499975 becomes 0.005 and then 0.01.
+    """
+    doubled, step = F.abs(total) * 200 + count, count * 2
+    cents = (doubled - doubled % step) / step
+    return (F.signum(total) * cents.cast("double") / 100).cast("double")
 
 
 def rounded_money(dec: Column, places: int = 2) -> Column:

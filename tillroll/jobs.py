@@ -20,6 +20,7 @@ from tillroll.config import DEFAULT_RULES
 from tillroll.operators import analytics as A
 from tillroll.operators import approx as X
 from tillroll.operators import baskets as B
+from tillroll.operators import habits as H
 from tillroll.operators import monitoring as M
 from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
@@ -574,3 +575,26 @@ def frequent_itemsets(spark: SparkSession, root: str) -> DataFrame:
 def product_copurchase_components(spark: SparkSession, root: str) -> DataFrame:
     """Products grouped by connected components of the frequent-pair graph."""
     return B.copurchase_components(classified(spark, root))
+
+
+# ---------------------------------------------------------------- habits and prices
+
+def basket_size_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Histogram of sales-invoice sizes, in lines and in units."""
+    return H.basket_size_distribution(classified(spark, root))
+
+
+def customer_churn_flags(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """Named customers without a sale in the last ``days`` days of the export."""
+    return H.customer_churn_flags(classified(spark, root), days)
+
+
+def price_change_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each product's usual price over time, one row per run of days."""
+    return H.price_change_history(classified(spark, root))
+
+
+def customer_drilldown(spark: SparkSession, root: str, customer: float | None = None) -> DataFrame:
+    """Every silver line of one customer, by default the one behind the largest order."""
+    return S.customer_drilldown(silver(spark, root), customer).select(
+        "line_no", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")

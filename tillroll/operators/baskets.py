@@ -6,23 +6,20 @@ both of its items do, so only frequent items enter the self-join on the
 invoice, and the pair counts are combined map-side.  An invoice with very many
 lines is one skewed join key; adaptive execution splits such partitions.
 Frequent itemsets of any size use MLlib's parallel FP-growth.  Product
-clusters are connected components of the frequent-pair graph, found by
-iterative min-label propagation; each round's labels are written out so the
-plan does not grow with the number of rounds.
+clusters are connected components of the frequent-pair graph, however long its
+chains are.
 """
 
 from __future__ import annotations
 
 import math
-import os
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, RetailRules
+from tillroll.operators.graph import connected_components
 from tillroll.operators.layer_sql import LAYER_LINES_SQL
-from tillroll.session import checkpoint_dir
 
 
 def basket_items(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
@@ -77,29 +74,12 @@ def frequent_itemsets(classified: DataFrame, min_support: float = 0.02, floor: i
 
 
 def copurchase_components(classified: DataFrame, share: float = 0.001, floor: int = 2,
-                          rules: RetailRules = DEFAULT_RULES, max_rounds: int = 100) -> DataFrame:
+                          rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """Each sold code with the smallest code of its connected component in the frequent-pair graph."""
-    spark = classified.sparkSession
     nodes = basket_items(classified, rules).select("StockCode").distinct()
     pairs = product_pair_counts(classified, share, floor, rules).select("item_a", "item_b")
-    edges = pairs.select(F.col("item_a").alias("src"), F.col("item_b").alias("dst")).unionByName(
-        pairs.select(F.col("item_b").alias("src"), F.col("item_a").alias("dst")))
-    work = os.path.join(checkpoint_dir(spark), f"components-{uuid.uuid4().hex}")
-    edges.write.parquet(os.path.join(work, "edges"))
-    edges = spark.read.parquet(os.path.join(work, "edges"))
-    labels = nodes.select("StockCode", F.col("StockCode").alias("component"))
-    for i in range(max_rounds):
-        path = os.path.join(work, f"labels_{i}")
-        offered = edges.join(labels.select(F.col("StockCode").alias("src"), "component"), "src") \
-            .select(F.col("dst").alias("StockCode"), "component")
-        step = labels.unionByName(offered).groupBy("StockCode").agg(F.min("component").alias("component"))
-        step.write.parquet(path)
-        new = spark.read.parquet(path)
-        changed = new.join(labels.select("StockCode", F.col("component").alias("_old")), "StockCode") \
-            .where(F.col("component") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
+    found = connected_components(pairs, "item_a", "item_b").withColumnRenamed("node", "StockCode")
+    labels = nodes.join(found, "StockCode", "left").select("StockCode", F.coalesce("component", "StockCode").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "component").select("StockCode", "component", "component_size")
 

@@ -196,11 +196,12 @@ def customer_country_conflicts(lines: DataFrame) -> DataFrame:
         .select("CustomerID", "countries", "first_country", "lines")
 
 
-def key_drilldown(lines: DataFrame, key: str, value, col: str = "Description") -> DataFrame:
-    """Every line whose ``key`` equals ``value`` (one product or one customer), with its null ``col`` count."""
-    rows = lines.where(F.col(key) == F.lit(value))
-    nulls = rows.agg(F.count_if(F.col(col).isNull()).alias(f"null_{col.lower()}s"))
-    return rows.crossJoin(F.broadcast(nulls))
+def customer_drilldown(lines: DataFrame, customer: float | None = None) -> DataFrame:
+    """Every line of one customer; without a number, of the one behind the line with the most units."""
+    if customer is not None:
+        return lines.where(F.col("CustomerID") == F.lit(float(customer)))
+    largest = lines.where(F.col("CustomerID").isNotNull()).orderBy(F.col("Quantity").desc(), "line_no").limit(1)
+    return lines.join(F.broadcast(largest.select("CustomerID")), "CustomerID", "left_semi")
 
 
 def busiest_code(lines: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def conform_fact(facts: DataFrame, loaded_at: dt.datetime, rules: RetailRules =
     """
     ranked = facts.withColumn("_type_rank", type_rank("TransactionType", rules))
     numbered = sequential_ids(ranked, ["_type_rank", "line_no"], "fact_id")
-    price = F.round(F.col("UnitPrice").cast(f"decimal({rules.price_precision},{rules.price_scale})"), 2)
+    price = F.round(F.col("UnitPrice").try_cast(f"decimal({rules.price_precision},{rules.price_scale})"), 2)
     value = F.round(exact_line_value(rules=rules), 2)
     return numbered.select(
         "fact_id",
@@ -58,10 +58,6 @@ def conform_fact(facts: DataFrame, loaded_at: dt.datetime, rules: RetailRules =
     )
 
 
-def _fit_text(col: str, limit: int) -> Column:
-    return F.when(F.length(col) <= limit, F.col(col))
-
-
 def conform_dims(countries: DataFrame, customers: DataFrame, dates: DataFrame, products: DataFrame,
                  loaded_at: dt.datetime) -> dict[str, DataFrame]:
     """Dimensions with lower-case names, declared types and a load time."""
@@ -77,7 +73,7 @@ def conform_dims(countries: DataFrame, customers: DataFrame, dates: DataFrame, p
                                  F.col("Day").alias("day"), F.col("Weekday").alias("weekday"),
                                  F.col("Hour").alias("hour"), t),
         "dim_product": products.select(F.col("StockCode").alias("stockcode"),
-                                       _fit_text("ProductDescription", 500).alias("productdescription"),
+                                       F.col("ProductDescription").alias("productdescription"),
                                        F.lit(None).cast("decimal(10,2)").alias("unitprice"), t),
     }
 
@@ -104,7 +100,7 @@ def constraint_violations(countries: DataFrame, dates: DataFrame, customers: Dat
                           rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """Rows breaking the warehouse's keys, required columns, lengths and ranges, per rule."""
     spark = facts.sparkSession
-    price = F.abs(F.round(F.col("UnitPrice").cast(f"decimal({rules.price_precision},{rules.price_scale})"), 2))
+    price = F.abs(F.round(F.col("UnitPrice").try_cast(f"decimal({rules.price_precision},{rules.price_scale})"), 2))
     value = F.abs(F.round(exact_line_value(rules=rules), 2))
     groups = [
         ("dim_country", countries, [
@@ -125,8 +121,9 @@ def constraint_violations(countries: DataFrame, dates: DataFrame, customers: Dat
             ("invoiceno_over_50", F.length("InvoiceNo") > 50),
             ("stockcode_over_50", F.length("StockCode") > 50),
             ("quantity_out_of_int", (F.col("Quantity") < INT_MIN) | (F.col("Quantity") > INT_MAX)),
-            ("unitprice_overflow", price >= F.lit(10 ** 8)),
-            ("total_value_overflow", value >= F.lit(10 ** 10)),
+            ("unitprice_overflow", (price >= F.lit(10 ** 8)) | (price.isNull() & F.col("UnitPrice").isNotNull())),
+            ("total_value_overflow", (value >= F.lit(10 ** 10)) | (value.isNull() & F.col("UnitPrice").isNotNull()
+                                                                       & F.col("Quantity").isNotNull())),
         ]),
     ]
     parts = []

@@ -28,11 +28,14 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 def read_line_stream(spark: SparkSession, folder: str, pattern: str = "invoice_lines*.parquet",
                      files_per_batch: int | None = None) -> DataFrame:
-    """The export files of ``folder`` as a stream of typed lines."""
-    r = spark.readStream.schema(INVOICE_LINE_SCHEMA).option("pathGlobFilter", pattern)
+    """The export as a stream of typed lines.
+
+    ``pattern`` names tables in ``folder``; each may be one file or a folder of part files.
+    """
+    r = spark.readStream.schema(INVOICE_LINE_SCHEMA)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    return r.parquet(folder).select("line_no", *EXPORT_COLUMNS)
+    return r.parquet(os.path.join(folder, pattern)).select("line_no", *EXPORT_COLUMNS)
 
 
 def write_batch_part(df: DataFrame, path: str, batch_id: int, by: list[str] | None = None) -> None:
