@@ -155,8 +155,9 @@ def find_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
 def mask_secrets(docs: DataFrame, false_share: float = 0.1) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by its kind in brackets; all rows and columns stay."""
     cuts = random_cuts(_examined(docs), false_share)
-    return _examined(docs, "*").withColumn("text", redact(F.col("text"), F.concat("base", _accepted(cuts)))) \
-        .select(*docs.columns)
+    whole = docs.select(F.struct("*").alias("row"), "text")
+    masked = redact(F.col("text"), F.concat("base", _accepted(cuts)))
+    return _examined(whole, "row", "text").select(F.col("row").withField("text", masked).alias("row")).select("row.*")
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
