@@ -35,7 +35,7 @@ from tillroll.session import work_folder
 BLOCK = 1 << 16
 PERCENTILE = 99.0
 SEGMENT_TOKENS = 1 << 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 _HEAD = struct.Struct("<IIBI")
 _SEGMENT = ("range int, place long, doc_ids array<bigint>, lengths array<bigint>, n_tokens long, "
