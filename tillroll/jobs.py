@@ -34,7 +34,7 @@ from tillroll.plans.load import append_load, replace_load
 from tillroll.plans.medallion import run_medallion
 from tillroll.sources.export import (WH_COUNTRY_SCHEMA, WH_CUSTOMER_SCHEMA, WH_PRODUCT_SCHEMA, read_invoice_lines,
                                      read_parquet_table, read_run_log, table_path)
-from tillroll.sources.tables import write_table
+from tillroll.sources.tables import measured, write_table
 from tillroll.streaming.jobs import stream_bronze, stream_silver
 from tillroll.streaming.jobs import stream_customer_rfm as stream_rfm
 from tillroll.streaming.jobs import stream_daily_sales as stream_daily
@@ -81,7 +81,7 @@ def classified(spark: SparkSession, root: str) -> DataFrame:
 def gold_dims(spark: SparkSession, root: str):
     """(silver projection, dim_country, dim_date) for the fact table."""
     sv = silver(spark, root, CLASSIFY_COLUMNS)
-    return sv, star.dim_country(sv), star.dim_date(sv)
+    return sv, measured(star.dim_country(sv)), measured(star.dim_date(sv))
 
 
 def facts(spark: SparkSession, root: str) -> DataFrame:
@@ -184,13 +184,13 @@ def dim_date(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_product(spark: SparkSession, root: str) -> DataFrame:
     """Product dimension: every stock code with its first line's description."""
-    return star.dim_product(silver(spark, root, ["StockCode", "Description"]))
+    return star.dim_product(bronze(spark, root, ["StockCode", "Description"]))
 
 
 def dim_customer(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension: every fact customer with the country of their first sale, fee or cancellation."""
     sv = silver(spark, root, CLASSIFY_COLUMNS)
-    return star.dim_customer(star.with_country_ids(star.classified_lines(sv), star.dim_country(sv)))
+    return star.dim_customer(star.with_country_ids(star.classified_lines(sv), measured(star.dim_country(sv))))
 
 
 def transaction_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -295,7 +295,7 @@ def weekday_hour_sales(spark: SparkSession, root: str) -> DataFrame:
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     """One row per customer: country, RFM, favourite product, cancelled and fee value."""
     sv = silver(spark, root, CLASSIFY_COLUMNS)
-    countries = star.dim_country(sv)
+    countries = measured(star.dim_country(sv))
     cl = star.classified_lines(sv)
     return A.customer_profile_lines(star.with_country_ids(cl, countries), countries,
                                     A.most_purchased_products(cl))
@@ -472,7 +472,7 @@ def country_dim_merge(spark: SparkSession, root: str) -> DataFrame:
 def product_dim_merge(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse product dimension merged with the gold products."""
     _, p, _ = wh_tables(spark, root)
-    return W.merge_product_dim(star.dim_product(silver(spark, root, ["StockCode", "Description"])), p,
+    return W.merge_product_dim(star.dim_product(bronze(spark, root, ["StockCode", "Description"])), p,
                                DEFAULT_LOAD_TIME)
 
 
@@ -480,7 +480,7 @@ def customer_dim_merge(spark: SparkSession, root: str) -> DataFrame:
     """The warehouse customer dimension merged with the gold customers."""
     c, _, u = wh_tables(spark, root)
     sv = silver(spark, root, CLASSIFY_COLUMNS)
-    countries = star.dim_country(sv)
+    countries = measured(star.dim_country(sv))
     customers = star.dim_customer(star.with_country_ids(star.classified_lines(sv), countries))
     merged = W.merge_country_dim(countries, c, DEFAULT_LOAD_TIME)
     return W.merge_customer_dim(customers, countries, u, merged, DEFAULT_LOAD_TIME)

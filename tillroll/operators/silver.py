@@ -3,10 +3,9 @@
 Silver keeps every bronze line.  A stock code's canonical description is the
 first non-null one in export order (smallest line_no); it overwrites every line
 of the code, valid differing texts included, and a code without any keeps its
-lines' own text.  The lookup is an aggregate over (StockCode, Description,
-line_no) with map-side combining, so a hot code never gathers in one task; the
-join back is left to adaptive execution, which broadcasts the lookup when its
-measured size allows and splits skewed partitions otherwise.
+lines' own text.  The lookup is an aggregate over (StockCode, Description) with
+map-side combining, so a hot code never gathers in one task.  It is stored before
+the join back, so that the planner can broadcast it and the lines stay in place.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from tillroll.functions.dates import parse_invoice_time
 from tillroll.functions.predicates import is_fee_code, is_reversal
 from tillroll.operators.ids import running_max_before, sequential_ids
 from tillroll.operators.layer_sql import LAYER_LINES_SQL
+from tillroll.sources.tables import measured
 
 CONTENT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate",
                    "UnitPrice", "CustomerID", "Country"]
@@ -27,14 +27,12 @@ CONTENT_COLUMNS = ["InvoiceNo", "StockCode", "Description", "Quantity", "Invoice
 def first_valid_value(lines: DataFrame, key: str, col: str, order: str = "line_no") -> DataFrame:
     """(key, col): the first non-null ``col`` per non-null ``key`` in ``order``.
 
-    ``lines`` holds one row per ``order`` value.  The first position per key is
-    a hash aggregate over a long; the text is then fetched with a semi-join on
-    (key, position).  This avoids ``min_by`` over text, which plans as a
-    sort-based aggregate that sorts every input partition.
+    The lines are first reduced to one row per key and value with its smallest
+    ``order``, a hash aggregate; only that small table is searched for the first.
     """
-    valid = lines.where(F.col(key).isNotNull() & F.col(col).isNotNull()).select(key, col, order)
-    firsts = valid.groupBy(key).agg(F.min(order).alias(order))
-    return valid.join(firsts, [key, order], "left_semi").select(key, col)
+    valid = lines.where(F.col(key).isNotNull() & F.col(col).isNotNull())
+    firsts = valid.groupBy(key, col).agg(F.min(order).alias("_first"))
+    return firsts.groupBy(key).agg(F.min_by(col, "_first").alias(col))
 
 
 def first_valid_description(lines: DataFrame) -> DataFrame:
@@ -44,7 +42,7 @@ def first_valid_description(lines: DataFrame) -> DataFrame:
 
 def repair_descriptions(lines: DataFrame, keep_original: bool = False) -> DataFrame:
     """Give every line its code's canonical description (see module docstring)."""
-    lookup = first_valid_description(lines).withColumnRenamed("Description", "_canonical")
+    lookup = measured(first_valid_description(lines).withColumnRenamed("Description", "_canonical"))
     joined = lines.join(lookup, "StockCode", "left")
     cols = []
     for c in lines.columns:

@@ -2,10 +2,10 @@
 
 Dimensions are numbered by first appearance in the export.  Each is an
 aggregate first (one row per member with its smallest line_no), then
-numbered, so the numbering never sorts line-level data in one task.  Silver lines are classified in one pass with one ``when`` chain; the
-fact table looks up its date and country ids with left joins against the
-dimensions, which adaptive execution broadcasts when their measured size is
-small.
+numbered, so the numbering never sorts line-level data in one task.  Silver
+lines are classified in one pass with one ``when`` chain.  The fact table looks
+up its date and country ids with left joins; callers store the two dimensions
+first, so that the planner broadcasts them and leaves the lines in place.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from tillroll.functions.keys import customer_text
 from tillroll.functions.money import line_value
 from tillroll.functions.predicates import in_codes, is_fee_code, is_reversal, transaction_type, type_rank
 from tillroll.operators.ids import sequential_ids
-from tillroll.operators.silver import first_valid_description
 from tillroll.operators.layer_sql import LAYER_LINES_SQL
 
 FACT_COLUMNS = ["line_no", "InvoiceNo", "StockCode", "CustomerID", "DateID", "Quantity",
@@ -147,15 +146,15 @@ def product_codes(silver: DataFrame) -> DataFrame:
 
 
 def dim_product(silver: DataFrame) -> DataFrame:
-    """Every stock code of silver with the description of its first line.
+    """Every stock code with its first non-null description, or null when it has none.
 
-    In silver every line of a code carries the code's canonical description
-    (or null when it has none), so the first line's text is the canonical
-    description; it is looked up from the same aggregate the repair uses.
+    Bronze and silver lines give the same result, because the repair gives
+    every line of a code that description.
     """
-    codes = product_codes(silver)
-    lookup = first_valid_description(silver).withColumnRenamed("Description", "ProductDescription")
-    return codes.join(lookup, "StockCode", "left").select("StockCode", "ProductDescription")
+    texts = (silver.where(F.col("StockCode").isNotNull()).groupBy("StockCode", "Description")
+             .agg(F.min("line_no").alias("_first")))
+    order = F.when(F.col("Description").isNotNull(), F.col("_first"))
+    return texts.groupBy("StockCode").agg(F.min_by("Description", order).alias("ProductDescription"))
 
 
 # ---------------------------------------------------------------- check SQL

@@ -16,6 +16,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tillroll.config import DEFAULT_RULES, RetailRules
 from tillroll.functions.dates import wall_clock
@@ -25,6 +26,8 @@ from tillroll.operators.ids import sequential_ids
 from tillroll.operators.layer_sql import LAYER_LINES_SQL
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
+FACT_CONTENT = ["invoiceno", "stockcode", "customerid", "dateid", "quantity", "unitprice", "total_value",
+                "countryid", "transactiontype"]
 
 
 def _ts(at: dt.datetime) -> Column:
@@ -58,6 +61,12 @@ def conform_fact(facts: DataFrame, loaded_at: dt.datetime, rules: RetailRules =
     )
 
 
+def conform_dates(dates: DataFrame, loaded_at: dt.datetime) -> DataFrame:
+    """The date dimension with lower-case names, declared types and a load time."""
+    return normalize_columns(dates).select(F.col("dateid").try_cast("int").alias("dateid"), "invoicedate", "year",
+                                           "month", "day", "weekday", "hour", _ts(loaded_at).alias("created_at"))
+
+
 def conform_dims(countries: DataFrame, customers: DataFrame, dates: DataFrame, products: DataFrame,
                  loaded_at: dt.datetime) -> dict[str, DataFrame]:
     """Dimensions with lower-case names, declared types and a load time."""
@@ -67,11 +76,7 @@ def conform_dims(countries: DataFrame, customers: DataFrame, dates: DataFrame, p
                                         F.col("Country").alias("country"), t),
         "dim_customer": customers.select(F.col("CustomerID").alias("customerid"),
                                          F.col("CountryID").try_cast("int").alias("countryid"), t),
-        "dim_date": dates.select(F.col("DateID").try_cast("int").alias("dateid"),
-                                 F.col("InvoiceDate").alias("invoicedate"),
-                                 F.col("Year").alias("year"), F.col("Month").alias("month"),
-                                 F.col("Day").alias("day"), F.col("Weekday").alias("weekday"),
-                                 F.col("Hour").alias("hour"), t),
+        "dim_date": conform_dates(dates, loaded_at),
         "dim_product": products.select(F.col("StockCode").alias("stockcode"),
                                        F.col("ProductDescription").alias("productdescription"),
                                        F.lit(None).cast("decimal(10,2)").alias("unitprice"), t),
@@ -219,6 +224,39 @@ def merge_country_dim(countries: DataFrame, wh_country: DataFrame, loaded_at: dt
     return kept.unionByName(added)
 
 
+def merge_date_dim(dates: DataFrame, wh_date: DataFrame | None, loaded_at: dt.datetime) -> DataFrame:
+    """Existing rows unchanged; new invoice times numbered after the largest existing id."""
+    fresh = conform_dates(dates, loaded_at)
+    if wh_date is None:
+        return fresh.withColumn("is_new", F.lit(True))
+    top = wh_date.agg(F.coalesce(F.max("dateid"), F.lit(0)).alias("_m"))
+    ranked = sequential_ids(fresh.join(wh_date.select("invoicedate"), "invoicedate", "left_anti"), ["dateid"], "_r")
+    added = ranked.crossJoin(F.broadcast(top)).withColumn("dateid", (F.col("_m") + F.col("_r")).try_cast("int"))
+    return (wh_date.select(*fresh.columns, F.lit(False).alias("is_new"))
+            .unionByName(added.select(*fresh.columns, F.lit(True).alias("is_new"))))
+
+
+def unseen_facts(facts: DataFrame, wh_fact: DataFrame | None) -> DataFrame:
+    """The facts that the warehouse does not hold yet, numbered after its largest fact_id.
+
+    Equal facts are counted: of five equal lines, three are new when two are
+    stored.  Only stored facts within the date ids of ``facts`` are compared.
+    """
+    if wh_fact is None:
+        return facts
+    content = F.struct(*FACT_CONTENT).alias("_content")
+    dates = facts.agg(F.min("dateid").alias("_low"), F.max("dateid").alias("_high"))
+    had = (wh_fact.crossJoin(F.broadcast(dates))
+           .where(F.col("dateid").isNull() | F.col("dateid").between(F.col("_low"), F.col("_high")))
+           .groupBy(content).agg(F.count(F.lit(1)).alias("_had")))
+    copy = F.row_number().over(Window.partitionBy(*FACT_CONTENT).orderBy("fact_id"))
+    top = wh_fact.agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
+    new = (facts.withColumn("_copy", copy).select("*", content).join(had, "_content", "left")
+           .where(F.col("_copy") > F.coalesce("_had", F.lit(0))))
+    return (new.crossJoin(F.broadcast(top)).withColumn("fact_id", F.col("fact_id") + F.col("_top"))
+            .select(*facts.columns))
+
+
 def merge_product_dim(products: DataFrame, wh_product: DataFrame, loaded_at: dt.datetime,
                       limit: int = 500) -> DataFrame:
     """Insert new codes, refresh changed descriptions with a usable gold text, keep the rest."""

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_dir
+from tillroll.session import checkpoint_dir, work_folder
 
 
 def table_location(root: str, name: str) -> str:
@@ -35,6 +35,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(root, name))
 
 
+def measured(df: DataFrame) -> DataFrame:
+    """Store a lookup table in the shared folder and read it back.
+
+    The planner then knows its true size: it broadcasts a small lookup without
+    shuffling the lines it is joined to, and shuffles both sides of a large one.
+    """
+    path = work_folder(df.sparkSession, "lookup")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """True when the table folder holds a committed write (Spark's _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm
