@@ -137,6 +137,17 @@ def test_benchmark_texts_are_found_also_reworded(spark, docs):
     assert decontaminate.drop_contaminated(docs, benchmark).count() == docs.count() - 4
 
 
+def test_large_benchmarks_hide_no_copy(spark):
+    draw = random.Random(8)
+    many = ["".join(draw.choice("abcdefghijklmnop") for _ in range(draw.randint(3, 8))) for _ in range(6000)]
+    texts = [draw.choices(many, k=40) for _ in range(3000)]
+    reworded = [[w if i % 6 else f"new{i}" for i, w in enumerate(t)] for t in texts]
+    copies = [(i, " ".join(draw.choices(many, k=30) + (reworded if i % 20 else texts)[i] + draw.choices(many, k=30))) for i in range(0, 3000, 10)]
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "item_id long, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(copies, "doc_id long, text string"), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in copies]
+
+
 def test_secrets_are_placed_and_masked(docs):
     found = {r.doc_id: [s.kind for s in r.base] for r in secrets.find_secrets(docs).collect()}
     assert found[10] == ["assign", "hex"] and not any(v for k, v in found.items() if k != 10)

@@ -1,10 +1,12 @@
 """Benchmark passages in a corpus, found by latent semantic search and then compared word by word.
 
 The benchmark's texts are cut into passages.  Their words are weighted by how
-rare they are over all documents, and a randomised singular-value decomposition
-finds the directions that span the passages.  Documents are read in short
-overlapping windows; each window becomes a point in that space, and passages at
-a small angle to it are candidates.  A candidate counts if the longest common
+rare they are over all documents.  Passages are dealt into groups, and a
+singular-value decomposition finds the directions that span each group.  A group
+has at most ``GROUP`` passages and its space keeps every direction, so no part of
+a window that a passage shares is lost, however many texts the benchmark has.
+Documents are read in short overlapping windows; each window becomes a point in
+each space, and passages at a small angle to it are candidates.  A candidate counts if the longest common
 subsequence of its words with the text around the window covers most of the
 passage, and most of its last words, which hold the answer.  Inserted, left out
 or replaced words therefore don't hide a passage.
@@ -31,28 +33,37 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.text import MARKS, WordBlock, word_blocks
 
-BLOCK_ITEMS = 20_000
+BLOCK_ITEMS = 5_000
+GROUP = 64
 PASSAGE = 48
 WINDOW = 16
 STRIDE = 8
-DIMENSIONS = 64
 COVERED = 0.6
 SIMILAR = 0.25
 SHARED = 0.7
 ANSWER = 5
 
 
+@dataclass
+class Space:
+    """The latent space that one group of passages spans."""
+
+    first: int                # number of the group's first passage
+    row: np.ndarray           # place of each of the block's terms in ``directions``, 0 for those of other groups
+    directions: np.ndarray    # weighted terms x dimensions, after a row of zeros
+    points: np.ndarray        # dimensions x passages, unit length
+
+
 @dataclass
 class Passages:
-    """Passages of one block of benchmark texts, with the latent space they span."""
+    """Passages of one block of benchmark texts, with the latent spaces they span."""
 
     item: np.ndarray          # benchmark text of each passage
     words: list[np.ndarray]   # its words as hashes
     terms: np.ndarray         # all their words, sorted
     weight: np.ndarray        # rarity of each term
     unseen: float             # rarity of any other word
-    space: np.ndarray         # terms x dimensions
-    points: np.ndarray        # dimensions x passages, unit length
+    spaces: list[Space]
 
 
 def _read(texts: pa.Array) -> Iterator[WordBlock]:
@@ -97,29 +108,18 @@ def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.nd
     return total, out
 
 
-def randomised_svd(spark: SparkSession, rows: list[tuple[np.ndarray, np.ndarray]], width: int, rank: int,
-                   rounds: int = 2, seed: int = 11) -> np.ndarray:
-    """Orthonormal directions (width x rank) that hold most of a sparse matrix with ``rows`` of (columns, values).
-
-    Each round multiplies the matrix's square with a thin random matrix.  Spark
-    does so for groups of rows, and the thin products are added up.
-    """
-    rank = max(1, min(rank + 8, len(rows), width))
-    basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((width, rank)))[0]
-    table = spark.createDataFrame([(c.astype("<i8").tobytes(), v.astype("<f8").tobytes()) for c, v in rows],
-                                  "columns binary, entries binary").repartition(max(1, min(8, len(rows) // 500)))
-    for _ in range(rounds):
-        def run(batches: Iterator[pa.RecordBatch], basis: np.ndarray = basis) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(basis)
-            for batch in batches:
-                for columns, entries in zip(batch["columns"].to_pylist(), batch["entries"].to_pylist()):
-                    c, v = np.frombuffer(columns, "<i8"), np.frombuffer(entries, "<f8")
-                    total[c] += np.outer(v, v @ basis[c])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["part"])
-
-        parts = table.mapInArrow(run, "part binary").toLocalIterator()
-        basis = np.linalg.qr(reduce(np.add, (np.frombuffer(p.part).reshape(width, rank) for p in parts)))[0]
-    return basis
+def span_passages(rows: list[tuple[np.ndarray, np.ndarray]], first: int, weight: np.ndarray) -> Space:
+    """The space of a group of passages, each given as (terms, values) of unit length."""
+    terms = np.unique(np.concatenate([c for c, _ in rows]))
+    matrix = np.zeros((len(rows), len(terms)))
+    for i, (columns, values) in enumerate(rows):
+        matrix[i, np.searchsorted(terms, columns)] = values
+    left, size, right = np.linalg.svd(matrix, full_matrices=False)
+    keep = size > 1e-9 * size[0]
+    row = np.zeros(len(weight) + 1, np.uint16)
+    row[terms] = 1 + np.arange(len(terms))
+    directions = np.concatenate([np.zeros((1, keep.sum())), right[keep].T * weight[terms, None]])
+    return Space(first, row, directions.astype(np.float32), (left[:, keep] * size[keep]).T.astype(np.float32))
 
 
 def prepare(docs: DataFrame, items: list[tuple[int, str]]) -> Passages | None:
@@ -136,10 +136,20 @@ def prepare(docs: DataFrame, items: list[tuple[int, str]]) -> Passages | None:
         columns, count = np.unique(np.searchsorted(terms, w), return_counts=True)
         value = weight[columns] * count
         rows.append((columns, value / np.linalg.norm(value)))
-    space = randomised_svd(docs.sparkSession, rows, len(terms), DIMENSIONS)
-    points = np.stack([v @ space[c] for c, v in rows], axis=1)
-    points /= np.maximum(np.linalg.norm(points, axis=0), 1e-9)
-    return Passages(item, words, terms, weight, unseen, (space * weight[:, None]).astype(np.float32), points.astype(np.float32))
+    spaces = [span_passages(rows[i:i + GROUP], i, weight) for i in range(0, len(rows), GROUP)]
+    return Passages(item, words, terms, weight, unseen, spaces)
+
+
+def near_passages(p: Passages, term: np.ndarray, mass: np.ndarray) -> Iterator[tuple[int, int, float]]:
+    """(window, passage, similarity) of all close pairs; ``term`` and ``mass`` are windows x words."""
+    length = mass.sum(axis=1)
+    for space in p.spaces:
+        row = space.row[term]
+        # A point is no longer than the part of its window that the group's words make up.
+        inside = np.flatnonzero((mass * (row > 0)).sum(axis=1) >= SIMILAR ** 2 * length)
+        angle = space.directions[row[inside]].sum(axis=1) @ space.points / np.sqrt(length[inside, None])
+        for w, k in zip(*np.nonzero(angle >= SIMILAR)):
+            yield int(inside[w]), space.first + int(k), float(angle[w, k])
 
 
 def shared_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -178,13 +188,10 @@ def find_matches(column: pa.Array, p: Passages) -> list[tuple[int, int, float, f
             part = near[i:i + 4096]
             at = np.minimum(start[part, None] + np.arange(WINDOW), n - 1)
             within = start[part, None] + np.arange(WINDOW) < end[part, None]
-            use = known[at] & within
             # A word that occurs n times in a window weighs n times as much.
             times = ((block.codes[at][:, :, None] == block.codes[at][:, None, :]) & within[:, None, :]).sum(axis=2)
-            length = np.sqrt((mass[at] * times * within).sum(axis=1))
-            point = np.einsum("wsd,ws->wd", p.space[place[at]], use.astype(np.float32))
-            angle = point @ p.points / length[:, None]
-            for w, k in zip(*np.nonzero(angle >= SIMILAR)):
+            term = np.where(known[at] & within, place[at], len(p.terms))
+            for w, k, angle in near_passages(p, term, mass[at] * times * within):
                 r, words = int(row[part[w]]), p.words[k]
                 if (block.first + r, int(p.item[k])) in found:
                     continue
@@ -196,7 +203,7 @@ def find_matches(column: pa.Array, p: Passages) -> list[tuple[int, int, float, f
                 share = shared_words(words, around) / len(words)
                 answer = shared_words(words[-ANSWER:], around) / min(ANSWER, len(words))
                 if share >= SHARED and answer >= SHARED:
-                    found[block.first + r, int(p.item[k])] = share, answer, float(angle[w, k])
+                    found[block.first + r, int(p.item[k])] = share, answer, angle
     return [(*key, angle, share, answer) for key, (share, answer, angle) in sorted(found.items())]
 
 
