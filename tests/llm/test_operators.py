@@ -148,6 +148,15 @@ def test_large_benchmarks_hide_no_copy(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i, _ in copies]
 
 
+def test_quotes_from_the_middle_of_long_benchmark_texts_are_found(spark):
+    draw = random.Random(9)
+    text = [f"{draw.choice(VOCABULARY)}{i}" for i in range(96)]
+    quotes = [(1, " ".join(text[24:84])), (2, " ".join(text)), (3, " ".join(text[:20]))]
+    found = decontaminate.contaminated(spark.createDataFrame(quotes, "doc_id long, text string"),
+                                       spark.createDataFrame([(5, " ".join(text))], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.answer) for r in found) == [(1, 5, None), (2, 5, 1.0)]
+
+
 def test_secrets_are_placed_and_masked(docs):
     found = {r.doc_id: [s.kind for s in r.base] for r in secrets.find_secrets(docs).collect()}
     assert found[10] == ["assign", "hex"] and not any(v for k, v in found.items() if k != 10)

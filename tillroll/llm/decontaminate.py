@@ -8,8 +8,10 @@ a window that a passage shares is lost, however many texts the benchmark has.
 Documents are read in short overlapping windows; each window becomes a point in
 each space, and passages at a small angle to it are candidates.  A candidate counts if the longest common
 subsequence of its words with the text around the window covers most of the
-passage, and most of its last words, which hold the answer.  Inserted, left out
-or replaced words therefore don't hide a passage.
+passage and, where the benchmark text ends with it, most of its last words, which
+hold the answer.  Inserted, left out or replaced words therefore don't hide a
+passage.  Passages of a long text overlap by half, so a quote that starts or ends
+anywhere in it still holds a whole passage.
 
 A window whose weight lies mostly in words that no passage has can't be close
 to any, so it is dropped before it is projected.
@@ -60,6 +62,7 @@ class Passages:
 
     item: np.ndarray          # benchmark text of each passage
     words: list[np.ndarray]   # its words as hashes
+    final: np.ndarray         # whether the benchmark text ends with it
     terms: np.ndarray         # all their words, sorted
     weight: np.ndarray        # rarity of each term
     unseen: float             # rarity of any other word
@@ -71,17 +74,19 @@ def _read(texts: pa.Array) -> Iterator[WordBlock]:
     return word_blocks(pc.utf8_lower(texts), between=MARKS)
 
 
-def cut_passages(items: list[tuple[int, str]]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """(item, words) of every passage; a text's last passage may be up to half as long again."""
-    owner, words, first = [], [], 0
+def cut_passages(items: list[tuple[int, str]]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """(item, words, whether its text ends there) of every passage; a text up to half as long again is one passage."""
+    owner, words, final, first = [], [], [], 0
     for block in _read(pa.array([t for _, t in items], pa.string())):
         for i, (a, b) in enumerate(zip(block.ptr, block.ptr[1:])):
-            count = max(1, round((b - a) / PASSAGE)) if b > a else 0
-            for part in np.array_split(block.codes[a:b], count) if count else []:
+            size = PASSAGE if b - a >= 1.5 * PASSAGE else b - a
+            steps = -(-(b - a - size) // (PASSAGE // 2))
+            for start in np.linspace(a, b - size, steps + 1).astype(int) if b > a else []:
                 owner.append(items[first + i][0])
-                words.append(part)
+                words.append(block.codes[start:start + size])
+                final.append(start + size == b)
         first = block.last
-    return np.array(owner, np.int64), words
+    return np.array(owner, np.int64), words, np.array(final, bool)
 
 
 def document_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
@@ -124,7 +129,7 @@ def span_passages(rows: list[tuple[np.ndarray, np.ndarray]], first: int, weight:
 
 def prepare(docs: DataFrame, items: list[tuple[int, str]]) -> Passages | None:
     """Cut, weigh and project one block of benchmark texts; None if they have no words."""
-    item, words = cut_passages(items)
+    item, words, final = cut_passages(items)
     if not len(item):
         return None
     terms = np.unique(np.concatenate(words))
@@ -137,7 +142,7 @@ def prepare(docs: DataFrame, items: list[tuple[int, str]]) -> Passages | None:
         value = weight[columns] * count
         rows.append((columns, value / np.linalg.norm(value)))
     spaces = [span_passages(rows[i:i + GROUP], i, weight) for i in range(0, len(rows), GROUP)]
-    return Passages(item, words, terms, weight, unseen, spaces)
+    return Passages(item, words, final, terms, weight, unseen, spaces)
 
 
 def near_passages(p: Passages, term: np.ndarray, mass: np.ndarray) -> Iterator[tuple[int, int, float]]:
@@ -165,9 +170,12 @@ def shared_words(a: np.ndarray, b: np.ndarray) -> int:
     return len(a) - row.bit_count()
 
 
-def find_matches(column: pa.Array, p: Passages) -> list[tuple[int, int, float, float, float]]:
-    """(row, item, similarity, share of the passage, share of its answer) of passages in a batch of texts."""
-    found: dict[tuple[int, int], tuple[float, float, float]] = {}
+def find_matches(column: pa.Array, p: Passages) -> list[tuple[int, int, float, float, float | None]]:
+    """(row, item, similarity, share of the passage, share of the answer) of passages in a batch of texts.
+
+    The last is None if only passages before the benchmark text's end are there.
+    """
+    found: dict[tuple[int, int], tuple[float, float | None, float]] = {}
     listed = [w.tolist() for w in p.words]
     for block in _read(column):
         n = len(block.codes)
@@ -193,7 +201,8 @@ def find_matches(column: pa.Array, p: Passages) -> list[tuple[int, int, float, f
             term = np.where(known[at] & within, place[at], len(p.terms))
             for w, k, angle in near_passages(p, term, mass[at] * times * within):
                 r, words = int(row[part[w]]), p.words[k]
-                if (block.first + r, int(p.item[k])) in found:
+                key = block.first + r, int(p.item[k])
+                if key in found and (found[key][1] is not None or not p.final[k]):
                     continue
                 a = max(block.ptr[r], start[part[w]] - len(words))
                 around = block.codes[a:min(block.ptr[r + 1], end[part[w]] + len(words))]
@@ -201,9 +210,9 @@ def find_matches(column: pa.Array, p: Passages) -> list[tuple[int, int, float, f
                 if sum(x in there for x in listed[k]) < SHARED * len(words):
                     continue  # no common subsequence can be long enough
                 share = shared_words(words, around) / len(words)
-                answer = shared_words(words[-ANSWER:], around) / min(ANSWER, len(words))
-                if share >= SHARED and answer >= SHARED:
-                    found[block.first + r, int(p.item[k])] = share, answer, angle
+                answer = shared_words(words[-ANSWER:], around) / min(ANSWER, len(words)) if p.final[k] else None
+                if share >= SHARED and (answer is None or answer >= SHARED):
+                    found[key] = share, answer, angle
     return [(*key, angle, share, answer) for key, (share, answer, angle) in sorted(found.items())]
 
 
