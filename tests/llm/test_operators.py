@@ -6,6 +6,7 @@ All texts, credentials and personal data here are made up for the tests.
 import os
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -165,6 +166,20 @@ def test_secrets_are_placed_and_masked(docs):
     assert masked.where("doc_id = 10").first().text.startswith('[ASSIGN]" <|endoftext|>')
 
 
+def test_random_keys_are_found_after_names_and_in_one_case(spark):
+    # All keys are drawn for the test and open nothing.
+    draw = random.Random(3)
+    mixed, single = (string.ascii_letters + string.digits + "+/", string.ascii_lowercase + string.digits)
+    rows = []
+    for i in range(300):
+        name, alphabet, end = [("AWS_SECRET_ACCESS_KEY=", mixed, ""), ("client_key=", mixed, "=="), ("see ", single, "")][i % 3]
+        rows.append((i, f"{draw.choice(VOCABULARY)} {name}", "".join(draw.choices(alphabet, k=40)) + end))
+    table = spark.createDataFrame([(i, f"{before}{key} {VOCABULARY[i]}") for i, before, key in rows], "doc_id long, text string")
+    spans_of = {r.doc_id: [(s.start, s.end) for s in r.spans] for r in secrets.find_secrets(table).collect()}
+    for form in range(3):
+        assert sum(spans_of[i] == [(len(before), len(before + key))] for i, before, key in rows[form::3]) >= 90
+
+
 def test_personal_data_formats(docs):
     found = {r.doc_id: r.s for r in pii.find_personal_data(docs).select("doc_id", spans.spans_text(F.col("base")).alias("s")).collect()}
     text = TEXTS[11]

@@ -2,8 +2,9 @@
 
 Three patterns find assigned credentials, access keys and long hexadecimal
 strings.  Beyond them, every long run of code characters that mixes letters
-with digits is a candidate.  Its characters tell the encoding (hexadecimal,
-base 32 or base 64), and three tests ask whether it looks drawn at random from
+with digits is a candidate; an equals sign parts a name from its value, or pads
+the end.  The characters tell the encoding (hexadecimal, base 32, 36 or 64), and
+three tests ask whether it looks drawn at random from
 that alphabet: chi-squared for even use of the characters, the number of runs
 of small and large characters, and the correlation of neighbours.  Each gives a
 chance between 0 and 1; three times the smallest, at most 1, is the candidate's.
@@ -31,11 +32,12 @@ ASSIGN = _KEYWORD + r"""["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]+"""
 ASSIGNED = "^" + _KEYWORD + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)$"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
+CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+(?:=++(?![A-Za-z0-9+/_-]))?+"
 
 ALPHABETS = {
     "hex": "0123456789abcdef",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 BANDS = (32, 48, 96)
@@ -52,16 +54,17 @@ def encoding(value: Column) -> Column:
     return (F.when(~value.rlike("[0-9]") | ~value.rlike("[A-Za-z]"), None)
             .when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), "hex")
             .when(value.rlike("^[A-Z2-7]+=*$"), "base32")
+            .when(value.rlike("^(?:[0-9a-z]+|[0-9A-Z]+)=*$"), "base36")
             .when(value.rlike("^[A-Za-z0-9+/_-]+=*$") & value.rlike("[a-z]") & value.rlike("[A-Z]"), "base64"))
 
 
 def randomness(value: Column, kind: Column) -> Column:
     """Chance of a string at least this uneven if its characters were drawn at random."""
-    size = F.when(kind == "hex", 16.0).when(kind == "base32", 32.0).otherwise(64.0)
+    size = F.when(kind == "hex", 16.0).when(kind == "base32", 32.0).when(kind == "base36", 36.0).otherwise(64.0)
     alphabet = F.when(kind == "hex", ALPHABETS["hex"]).when(kind == "base32", ALPHABETS["base32"]) \
-        .otherwise(ALPHABETS["base64"])
+        .when(kind == "base36", ALPHABETS["base36"]).otherwise(ALPHABETS["base64"])
     plain = F.translate(F.regexp_replace(value, "=+$", ""), "-_", "+/")
-    plain = F.when(kind == "hex", F.lower(plain)).otherwise(plain)
+    plain = F.when(kind.isin("hex", "base36"), F.lower(plain)).otherwise(plain)
 
     def tests(codes: Column) -> Column:
         n = F.size(codes).cast("double")
