@@ -189,6 +189,17 @@ def test_personal_data_formats(docs):
     assert not any(v for k, v in found.items() if k != 11)
 
 
+def test_rare_kinds_of_personal_data_are_found_among_many_numbers(spark, monkeypatch):
+    # All numbers are drawn for the test and belong to nobody.
+    monkeypatch.setattr(pii, "SAMPLE", 1000)
+    draw = random.Random(4)
+    digits = lambda n: "".join(draw.choices("123456789", k=n))
+    rows = [(i, " ".join(f"part {digits(3)}-{digits(3)}-{digits(4)}," for _ in range(60))
+             + (f" ssn {digits(3)}-{digits(2)}-{digits(4)}" if i % 2 else "")) for i in range(300)]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if any(s.kind == "identity" for s in r.spans)} == set(range(1, 300, 2))
+
+
 def test_quality_measures_and_verdicts(docs):
     for r in quality.score_quality(docs).collect():
         w = re.findall(r"[^\x20\x09-\x0D]+", TEXTS[r.doc_id] or "")

@@ -7,11 +7,11 @@ identity numbers and bank accounts, which may overlap each other.
 
 Gradient-boosted trees judge each proposal by its format (length, digits,
 separators) and its context (words before it that announce personal data, the
-characters it touches).  They learn from a bounded sample of the corpus' own
-numbers and addresses: proposals that pass a strict check or that a telling word
+characters it touches).  They learn from a bounded sample of each kind of the
+corpus' own numbers and addresses: proposals that pass a strict check or that a telling word
 announces are examples of personal data, the others are not.  The features that
 decide an example are kept apart by hiding the word from half of them.  A
-threshold is then set for each kind on proposals that training did not see, as
+threshold is then set for each kind on all proposals that training did not see, as
 the lowest score from which at least ``precision`` of them are right; a kind
 without such a score adds nothing.
 
@@ -45,7 +45,8 @@ PROPOSALS = {
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])",
 }
 TELLING = r"(?i)\b(?:phone|tel|call|mobile|fax|mail|contact|ssn|social|iban|account|id)\b[^\n]{0,12}$"
-SAMPLE = 20_000
+SAMPLE = 5_000
+TRAINED = 0.7
 CONTEXT = 24
 
 
@@ -116,9 +117,13 @@ def fit_proposals(examined: DataFrame, precision: float = 0.95):
     ).alias("p")).select("p.*", F.xxhash64("doc_id", "p").alias("draw"))
     told = (F.col("x")[0] > 0) | F.col("sure")
     hidden = F.when(F.col("draw") % 2 == 0, F.concat(F.array(F.lit(0.0)), F.slice("x", 2, 20))).otherwise(F.col("x"))
-    sample = rows.orderBy("draw").limit(SAMPLE).select("kind", told.cast("double").alias("label"), hidden.alias("x"),
-                                                       (F.pmod("draw", F.lit(10)) < 3).alias("held")).checkpoint()
-    train = sample.where(~F.col("held")).withColumn("features", array_to_vector("x"))
+    # About SAMPLE proposals of each kind are trained on, and at most the share TRAINED of a rare one.
+    share = F.lit(0.0)
+    for kind, n in rows.groupBy("kind").count().collect():
+        share = F.when(F.col("kind") == kind, min(TRAINED, SAMPLE / n)).otherwise(share)
+    examples = rows.select("kind", told.cast("double").alias("label"), hidden.alias("x"),
+                           (F.shiftrightunsigned("draw", 11) / 2.0 ** 53 >= share).alias("held"))
+    train = examples.where(~F.col("held")).select("label", array_to_vector("x").alias("features")).checkpoint()
     if train.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=7).fit(train)
@@ -128,7 +133,7 @@ def fit_proposals(examined: DataFrame, precision: float = 0.95):
     def score(x: Column) -> Column:
         return reduce(lambda a, b: a + b, [w * _tree(t, x) for t, w in trees])
 
-    table = sample.where("held").select("kind", "label", F.round(score(F.col("x")), 1).alias("s")) \
+    table = examples.where("held").select("kind", "label", F.round(score(F.col("x")), 1).alias("s")) \
         .groupBy("kind", "s").agg(F.sum("label").alias("right"), F.count("*").alias("n")).collect()
     cuts = {}
     for kind in PROPOSALS:
