@@ -59,3 +59,8 @@ def bronze_table(raw: DataFrame, ingested_at: dt.datetime, source: str,
                  rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """The bronze table: bronze content plus ingest time and source name."""
     return lineage_stamp(bronze_lines(raw, rules=rules), ingested_at, source).select(*BRONZE_COLUMNS)
+
+
+def csv_lines(numbered: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
+    """Records of a CSV export with their place as ``file_row`` and missing-value tokens as null; every record stays."""
+    return null_missing_tokens(numbered, rules).select(F.col("line_no").alias("file_row"), *EXPORT_COLUMNS)

@@ -10,7 +10,11 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from tillroll.sources.tables import measured
 
 INVOICE_LINE_SCHEMA = T.StructType([
     T.StructField("line_no", T.LongType()),
@@ -71,31 +75,25 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
-    """The export as a CSV with a header: Latin-1, doubled quotes escape quotes.
-
-    The CSV carries no line number, so the order of lines within the files is
-    kept as ``line_no``: files sorted by name, lines in file order.  Each split
-    of a file is tagged with its file and byte offset, and rows are numbered
-    inside a split in read order; the numbering runs after a range
-    partitioning on (file, offset, position), so it does not depend on how the
-    files were split.
+    """The export as delivered: CSV with a header, quoted texts with doubled inner quotes and perhaps line breaks.
+
+    The CSV carries no line number, so ``line_no`` counts the records: files
+    by name, records in file order, headers left out.  A quoted line break
+    makes it impossible to start reading inside a file, so each file is read by
+    one task; a large export should come in several files.  The records are
+    stored once as read, so the numbers hold even if a task is repeated.  A
+    small table of record counts per file gives each file its first number.
     """
-    from pyspark.sql import functions as F
-
     schema = T.StructType([f for f in INVOICE_LINE_SCHEMA.fields if f.name != "line_no"])
-    raw = (spark.read.schema(schema)
-           .option("header", True).option("encoding", encoding)
-           .option("escape", '"').option("mode", "PERMISSIVE")
-           .csv(path))
-    ordered = raw.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-        *EXPORT_COLUMNS,
-    )
-    from tillroll.operators.ids import sequential_ids
-    numbered = sequential_ids(ordered, ["_file", "_block", "_pos"], "line_no", unique_last=False)
-    return numbered.select("line_no", *EXPORT_COLUMNS)
+    raw = (spark.read.schema(schema).option("header", True).option("encoding", encoding)
+           .option("multiLine", True).option("escape", '"').option("mode", "PERMISSIVE").csv(path))
+    read = measured(raw.select(F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_at"),
+                               *EXPORT_COLUMNS))
+    # Ids rise by one within a task, and a task reads a file from start to end.
+    files = read.groupBy("_file").agg(F.count(F.lit(1)).alias("_records"), F.min("_at").alias("_first"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = files.select("_file", (F.coalesce(F.sum("_records").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    return read.join(starts, "_file").select((F.col("_at") + F.col("_shift")).alias("line_no"), *EXPORT_COLUMNS)
 
 
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
