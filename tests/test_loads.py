@@ -50,16 +50,14 @@ def test_append_into_a_database(spark, scratch_dir):
     assert set(_orphans(lambda name: read_jdbc(spark, url, name, props)).values()) == {0}
 
 
-def test_only_surplus_copies_are_new(spark):
-    def facts(codes):
-        rows = [(i + 1, "1", code, None, 1, 1, None, None, 1, "Sale") for i, code in enumerate(codes)]
-        return spark.createDataFrame(rows, """fact_id long, invoiceno string, stockcode string, customerid string,
-            dateid int, quantity int, unitprice decimal(10,2), total_value decimal(12,2), countryid int,
-            transactiontype string""")
-
-    new = W.unseen_facts(facts(["A", "A", "A", "B", "C"]), facts(["A", "B", "B", "D"]))
-    assert sorted(r.stockcode for r in new.collect()) == ["A", "A", "C"]
+def test_new_lines_equal_to_stored_ones_are_kept(spark):
+    def facts(numbers):
+        return spark.createDataFrame([(i + 1, "same", n) for i, n in enumerate(numbers)], "fact_id long, invoiceno string, line_no long")
+
+    new = W.unseen_facts(facts([7, 8, 9, 12]), facts([1, 8, 9, 40]))
+    assert sorted(r.line_no for r in new.collect()) == [7, 12]
     assert new.agg(F.min("fact_id")).first()[0] > 4
+    assert W.unseen_facts(facts([]), facts([1])).count() == 0
 
 
 def test_batch_takes_new_data_of_the_same_name(spark, scratch_dir):

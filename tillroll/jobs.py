@@ -29,6 +29,7 @@ from tillroll.operators import silver as S
 from tillroll.operators import star
 from tillroll.operators import warehouse as W
 from tillroll.operators.bronze import BRONZE_COLUMNS, bronze_lines, lineage_stamp
+from tillroll.plans.backfill import backfill
 from tillroll.plans.gold import Gold, build_gold
 from tillroll.plans.load import append_load, replace_load
 from tillroll.plans.medallion import run_medallion
@@ -502,6 +503,12 @@ def warehouse_append_load(spark: SparkSession, root: str, target: str | None = N
     return append_load(spark, gold(spark, root), target, DEFAULT_LOAD_TIME)
 
 
+def warehouse_backfill(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Load the history of ``root`` month by month into one warehouse folder (a new one by default)."""
+    return backfill(spark, silver(spark, root, CLASSIFY_COLUMNS + ["Description"]), target or run_folder(spark, "backfill"),
+                    DEFAULT_LOAD_TIME)
+
+
 def medallion_batch_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Run bronze, silver, gold and load over the export of ``root`` into a pipeline folder."""
     target = target or run_folder(spark, "medallion")

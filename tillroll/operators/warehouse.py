@@ -16,7 +16,6 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tillroll.config import DEFAULT_RULES, RetailRules
 from tillroll.functions.dates import wall_clock
@@ -26,11 +25,9 @@ from tillroll.operators.ids import sequential_ids
 from tillroll.operators.layer_sql import LAYER_LINES_SQL
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
-FACT_CONTENT = ["invoiceno", "stockcode", "customerid", "dateid", "quantity", "unitprice", "total_value",
-                "countryid", "transactiontype"]
 
 
-def _ts(at: dt.datetime) -> Column:
+def load_time(at: dt.datetime) -> Column:
     return wall_clock(at)
 
 
@@ -56,7 +53,7 @@ def conform_fact(facts: DataFrame, loaded_at: dt.datetime, rules: RetailRules =
         value.try_cast("decimal(12,2)").alias("total_value"),
         F.col("CountryID").try_cast("int").alias("countryid"),
         F.col("TransactionType").alias("transactiontype"),
-        _ts(loaded_at).alias("created_at"),
+        load_time(loaded_at).alias("created_at"),
         *(extra or []),
     )
 
@@ -64,13 +61,13 @@ def conform_fact(facts: DataFrame, loaded_at: dt.datetime, rules: RetailRules =
 def conform_dates(dates: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """The date dimension with lower-case names, declared types and a load time."""
     return normalize_columns(dates).select(F.col("dateid").try_cast("int").alias("dateid"), "invoicedate", "year",
-                                           "month", "day", "weekday", "hour", _ts(loaded_at).alias("created_at"))
+                                           "month", "day", "weekday", "hour", load_time(loaded_at).alias("created_at"))
 
 
 def conform_dims(countries: DataFrame, customers: DataFrame, dates: DataFrame, products: DataFrame,
                  loaded_at: dt.datetime) -> dict[str, DataFrame]:
     """Dimensions with lower-case names, declared types and a load time."""
-    t = _ts(loaded_at).alias("created_at")
+    t = load_time(loaded_at).alias("created_at")
     return {
         "dim_country": countries.select(F.col("CountryID").try_cast("int").alias("countryid"),
                                         F.col("Country").alias("country"), t),
@@ -87,7 +84,7 @@ def conform_metrics(metrics: DataFrame, loaded_at: dt.datetime) -> DataFrame:
     """KPI rows as metric_name, metric_value decimal(20,2) and calculated_at."""
     return metrics.select(F.col("Metrics").alias("metric_name"),
                           F.round(F.col("Value").cast("decimal(38,6)"), 2).try_cast("decimal(20,2)").alias("metric_value"),
-                          _ts(loaded_at).alias("calculated_at"))
+                          load_time(loaded_at).alias("calculated_at"))
 
 
 def normalize_columns(df: DataFrame, renames: dict[str, str] | None = None) -> DataFrame:
@@ -219,7 +216,7 @@ def merge_country_dim(countries: DataFrame, wh_country: DataFrame, loaded_at: dt
     ranked = sequential_ids(new, ["CountryID"], "_r")
     added = ranked.crossJoin(F.broadcast(top)).select(
         (F.col("_m") + F.col("_r")).cast("long").alias("countryid"), F.col("Country").alias("country"),
-        _ts(loaded_at).alias("created_at"), F.lit(True).alias("is_new"))
+        load_time(loaded_at).alias("created_at"), F.lit(True).alias("is_new"))
     kept = wh_country.select("countryid", "country", "created_at", F.lit(False).alias("is_new"))
     return kept.unionByName(added)
 
@@ -237,23 +234,17 @@ def merge_date_dim(dates: DataFrame, wh_date: DataFrame | None, loaded_at: dt.da
 
 
 def unseen_facts(facts: DataFrame, wh_fact: DataFrame | None) -> DataFrame:
-    """The facts that the warehouse does not hold yet, numbered after its largest fact_id.
+    """The facts whose export line the warehouse does not hold yet, numbered after its largest fact_id.
 
-    Equal facts are counted: of five equal lines, three are new when two are
-    stored.  Only stored facts within the date ids of ``facts`` are compared.
+    Lines are known by ``line_no``, so a new line with the content of a stored
+    one is kept.  Only stored lines within the range of ``facts`` are compared.
     """
     if wh_fact is None:
         return facts
-    content = F.struct(*FACT_CONTENT).alias("_content")
-    dates = facts.agg(F.min("dateid").alias("_low"), F.max("dateid").alias("_high"))
-    had = (wh_fact.crossJoin(F.broadcast(dates))
-           .where(F.col("dateid").isNull() | F.col("dateid").between(F.col("_low"), F.col("_high")))
-           .groupBy(content).agg(F.count(F.lit(1)).alias("_had")))
-    copy = F.row_number().over(Window.partitionBy(*FACT_CONTENT).orderBy("fact_id"))
-    top = wh_fact.agg(F.coalesce(F.max("fact_id"), F.lit(0)).alias("_top"))
-    new = (facts.withColumn("_copy", copy).select("*", content).join(had, "_content", "left")
-           .where(F.col("_copy") > F.coalesce("_had", F.lit(0))))
-    return (new.crossJoin(F.broadcast(top)).withColumn("fact_id", F.col("fact_id") + F.col("_top"))
+    span = facts.agg(F.min("line_no"), F.max("line_no")).first()
+    top = wh_fact.agg(F.max("fact_id")).first()[0] or 0
+    stored = wh_fact.where(F.col("line_no").between(*span)).select("line_no")
+    return (facts.join(stored, "line_no", "left_anti").withColumn("fact_id", F.col("fact_id") + F.lit(top))
             .select(*facts.columns))
 
 
@@ -270,7 +261,7 @@ def merge_product_dim(products: DataFrame, wh_product: DataFrame, loaded_at: dt.
         F.coalesce("stockcode", "_g_code").alias("stockcode"),
         F.when(~in_wh | update, F.col("_g_desc")).otherwise(F.col("productdescription")).alias("productdescription"),
         F.when(in_wh, F.col("unitprice")).cast("decimal(10,2)").alias("unitprice"),
-        F.when(in_wh, F.col("created_at")).otherwise(_ts(loaded_at)).alias("created_at"),
+        F.when(in_wh, F.col("created_at")).otherwise(load_time(loaded_at)).alias("created_at"),
         change.alias("change"),
     )
 
@@ -288,7 +279,7 @@ def merge_customer_dim(customers: DataFrame, countries: DataFrame, wh_customer:
     return j.select(
         F.coalesce("customerid", "_g_id").alias("customerid"),
         F.when(~in_wh | update, F.col("_g")).otherwise(F.col("countryid")).cast("long").alias("countryid"),
-        F.when(in_wh, F.col("created_at")).otherwise(_ts(loaded_at)).alias("created_at"),
+        F.when(in_wh, F.col("created_at")).otherwise(load_time(loaded_at)).alias("created_at"),
         change.alias("change"),
     )
 
