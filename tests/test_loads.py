@@ -51,13 +51,11 @@ def test_append_into_a_database(spark, scratch_dir):
 
 
 def test_new_lines_equal_to_stored_ones_are_kept(spark):
-    def facts(numbers):
-        return spark.createDataFrame([(i + 1, "same", n) for i, n in enumerate(numbers)], "fact_id long, invoiceno string, line_no long")
+    def lines(numbers):
+        return spark.createDataFrame([(n, "same") for n in numbers], "line_no long, invoiceno string")
 
-    new = W.unseen_facts(facts([7, 8, 9, 12]), facts([1, 8, 9, 40]))
-    assert sorted(r.line_no for r in new.collect()) == [7, 12]
-    assert new.agg(F.min("fact_id")).first()[0] > 4
-    assert W.unseen_facts(facts([]), facts([1])).count() == 0
+    assert sorted(r.line_no for r in W.unseen_lines(lines([7, 8, 9, 12]), lines([1, 8, 9, 40])).collect()) == [7, 12]
+    assert W.unseen_lines(lines([]), lines([1])).count() == 0
 
 
 def test_batch_takes_new_data_of_the_same_name(spark, scratch_dir):

@@ -32,11 +32,11 @@ def load_time(at: dt.datetime) -> Column:
 
 
 def conform_fact(facts: DataFrame, loaded_at: dt.datetime, rules: RetailRules = DEFAULT_RULES,
-                 extra: list[str] | None = None) -> DataFrame:
+                 extra: list[str] | None = None, last_fact_id: int = 0) -> DataFrame:
     """The fact table with declared types, cents, a generated fact_id and a load time.
 
-    fact_id numbers rows Sale, Fee, Cancellation and by line_no within a type,
-    in bounded blocks (see ``sequential_ids``).  Values that do not fit their
+    fact_id numbers rows after ``last_fact_id``: Sale, Fee, Cancellation and by line_no
+    within a type, in bounded blocks (see ``sequential_ids``).  Values that do not fit their
     declared type become null.
     """
     ranked = facts.withColumn("_type_rank", type_rank("TransactionType", rules))
@@ -44,7 +44,7 @@ def conform_fact(facts: DataFrame, loaded_at: dt.datetime, rules: RetailRules =
     price = F.round(F.col("UnitPrice").try_cast(f"decimal({rules.price_precision},{rules.price_scale})"), 2)
     value = F.round(exact_line_value(rules=rules), 2)
     return numbered.select(
-        "fact_id",
+        (F.col("fact_id") + F.lit(last_fact_id).cast("long")).alias("fact_id"),
         F.col("InvoiceNo").alias("invoiceno"), F.col("StockCode").alias("stockcode"),
         F.col("CustomerID").alias("customerid"),
         F.col("DateID").try_cast("int").alias("dateid"),
@@ -233,19 +233,21 @@ def merge_date_dim(dates: DataFrame, wh_date: DataFrame | None, loaded_at: dt.da
             .unionByName(added.select(*fresh.columns, F.lit(True).alias("is_new"))))
 
 
-def unseen_facts(facts: DataFrame, wh_fact: DataFrame | None) -> DataFrame:
-    """The facts whose export line the warehouse does not hold yet, numbered after its largest fact_id.
+def unseen_lines(lines: DataFrame, wh_fact: DataFrame | None) -> DataFrame:
+    """The classified lines that are not among the warehouse's facts yet.
 
     Lines are known by ``line_no``, so a new line with the content of a stored
-    one is kept.  Only stored lines within the range of ``facts`` are compared.
+    one is kept.  Only stored lines within the range of ``lines`` are compared.
     """
     if wh_fact is None:
-        return facts
-    span = facts.agg(F.min("line_no"), F.max("line_no")).first()
-    top = wh_fact.agg(F.max("fact_id")).first()[0] or 0
-    stored = wh_fact.where(F.col("line_no").between(*span)).select("line_no")
-    return (facts.join(stored, "line_no", "left_anti").withColumn("fact_id", F.col("fact_id") + F.lit(top))
-            .select(*facts.columns))
+        return lines
+    span = lines.agg(F.min("line_no"), F.max("line_no")).first()
+    return lines.join(wh_fact.where(F.col("line_no").between(*span)).select("line_no"), "line_no", "left_anti")
+
+
+def last_id(table: DataFrame | None, column: str) -> int:
+    """The largest id in a warehouse table, 0 if it has none."""
+    return (table.agg(F.max(column)).first()[0] or 0) if table is not None else 0
 
 
 def merge_product_dim(products: DataFrame, wh_product: DataFrame, loaded_at: dt.datetime,

@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.config import DEFAULT_RULES, RetailRules
 from tillroll.operators import analytics as A
@@ -23,10 +25,10 @@ from tillroll.operators import warehouse as W
 from tillroll.operators.ids import running_max_before
 from tillroll.plans.runlog import logged_stage
 from tillroll.session import work_folder
-from tillroll.sources.tables import read_table, table_exists, write_table
+from tillroll.sources.tables import table_exists, table_location, write_table
 
 # Facts also keep their export line and their value before rounding to cents.
-EMPTY_TABLES = {
+TABLES = {
     "dim_country": "countryid int, country string, created_at timestamp_ntz",
     "dim_date": """dateid int, invoicedate timestamp_ntz, year int, month int, day int, weekday string, hour int,
                    created_at timestamp_ntz""",
@@ -52,30 +54,35 @@ def load_delivery(spark: SparkSession, lines: DataFrame, target: str, delivery:
                   rules: RetailRules = DEFAULT_RULES) -> dict[str, float]:
     """Add one delivery of silver lines to the warehouse at ``target``; return what was new and gross sales so far."""
     def stored(name: str) -> DataFrame:
-        return read_table(spark, target, name)
+        return spark.read.schema(TABLES[name]).parquet(table_location(target, name))
 
     def append(name: str, df: DataFrame) -> int:
-        columns = [f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in stored(name).schema]
-        return write_table(df.selectExpr(*columns), target, name, "append")
+        columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(TABLES[name])]
+        return write_table(df.withColumns(extra.get(name, {})).select(*columns), target, name, "append")
 
-    for name, schema in EMPTY_TABLES.items():
+    def members(name: str, number: Callable[[DataFrame], DataFrame], key: str, member_id: str) -> DataFrame:
+        """New members, numbered after the stored ones by their first line."""
+        held = stored(name)
+        return number(lines.join(held.select(key), key, "left_anti")) \
+            .withColumn(member_id, F.col(member_id) + F.lit(W.last_id(held, member_id)))
+
+    for name, schema in TABLES.items():
         if not table_exists(spark, target, name):
             write_table(spark.createDataFrame([], schema), target, name)
-    stamp = W.load_time(loaded_at).alias("created_at")
-    new = {"new_countries": append("dim_country", W.merge_country_dim(star.dim_country(lines), stored("dim_country"), loaded_at)
-                                   .where("is_new")),
-           "new_dates": append("dim_date", W.merge_date_dim(star.dim_date(lines), stored("dim_date"), loaded_at).where("is_new"))}
+    stamp = {"created_at": W.load_time(loaded_at)}
+    extra = {"dim_country": stamp, "dim_date": stamp, "dim_customer": stamp,
+             "dim_product": {**stamp, "unitprice": F.lit(None), "productdescription": F.col("ProductDescription")}}
+    new = {"new_countries": append("dim_country", members("dim_country", star.dim_country, "country", "countryid")),
+           "new_dates": append("dim_date", members("dim_date", star.dim_date, "invoicedate", "dateid"))}
     classified, countries, dates = star.classified_lines(lines, rules), stored("dim_country"), stored("dim_date")
     customers = star.dim_customer(star.with_country_ids(classified, countries), rules)
-    new["new_customers"] = append("dim_customer", customers.join(stored("dim_customer").select("customerid"), "customerid", "left_anti")
-                                  .select("*", stamp))
-    products = star.dim_product(lines).join(stored("dim_product").select("stockcode"), "stockcode", "left_anti")
-    new["new_products"] = append("dim_product", products.select("*", F.lit(None).alias("unitprice"), stamp)
-                                 .withColumnRenamed("ProductDescription", "productdescription"))
-    # A value of its own name for the unrounded amount: the conformed fact keeps cents.
-    facts = star.fact_all(classified.withColumn("line_value", F.col("total_value")), dates, countries, ["line_value"])
-    conformed = W.conform_fact(facts, loaded_at, rules, ["line_no", "line_value"])
-    new["new_facts"] = append("fact_all", W.unseen_facts(conformed, stored("fact_all")))
+    new["new_customers"] = append("dim_customer", customers.join(stored("dim_customer").select("customerid"), "customerid", "left_anti"))
+    codes = lines.join(stored("dim_product").select("stockcode"), "stockcode", "left_anti")
+    new["new_products"] = append("dim_product", star.dim_product(codes))
+    held = stored("fact_all")
+    unseen = W.unseen_lines(classified, held).withColumn("line_value", F.col("total_value"))
+    new["new_facts"] = append("fact_all", W.conform_fact(star.fact_all(unseen, dates, countries, ["line_value"]), loaded_at, rules,
+                                                         ["line_no", "line_value"], W.last_id(held, "fact_id")))
 
     sums = stored("fact_all").select("invoiceno", "quantity", "transactiontype", F.col("line_value").alias("total_value"))
     kpis = A.kpi_metrics(sums, stored("dim_customer"), stored("dim_product"), rules).collect()
