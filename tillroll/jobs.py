@@ -24,6 +24,7 @@ from tillroll.operators import habits as H
 from tillroll.operators import monitoring as M
 from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
+from tillroll.operators import returns as C
 from tillroll.operators import segments as G
 from tillroll.operators import silver as S
 from tillroll.operators import star
@@ -605,3 +606,8 @@ def customer_drilldown(spark: SparkSession, root: str, customer: float | None =
     """Every silver line of one customer, by default the one behind the largest order."""
     return S.customer_drilldown(silver(spark, root), customer).select(
         "line_no", "InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country")
+
+
+def cancellation_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Each cancelled line with the sale that it takes back."""
+    return C.cancellation_matches(classified(spark, root))

@@ -13,11 +13,13 @@ from tillroll.operators import segments as G
 from tillroll.operators import monitoring as M
 from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
+from tillroll.operators import returns as C
 from tillroll.operators import silver as S
 from tillroll.operators import star
 from tillroll.operators import warehouse as W
 
 ORACLE_SQL = {
+    "cancellation_matches": C.CANCELLATION_MATCHES_SQL,
     "bronze_ingest": S.BRONZE_INGEST_SQL,
     "silver_build": S.SILVER_BUILD_SQL,
     "first_valid_description": S.FIRST_VALID_DESCRIPTION_SQL,
