@@ -20,6 +20,7 @@ from tillroll.config import DEFAULT_RULES
 from tillroll.operators import analytics as A
 from tillroll.operators import approx as X
 from tillroll.operators import baskets as B
+from tillroll.operators import forecast as D
 from tillroll.operators import habits as H
 from tillroll.operators import monitoring as M
 from tillroll.operators import quality as Q
@@ -29,6 +30,7 @@ from tillroll.operators import segments as G
 from tillroll.operators import silver as S
 from tillroll.operators import star
 from tillroll.operators import warehouse as W
+from tillroll.operators import recommend as P
 from tillroll.operators.bronze import BRONZE_COLUMNS, bronze_lines, lineage_stamp
 from tillroll.plans.backfill import backfill
 from tillroll.plans.gold import Gold, build_gold
@@ -611,3 +613,13 @@ def customer_drilldown(spark: SparkSession, root: str, customer: float | None =
 def cancellation_matches(spark: SparkSession, root: str) -> DataFrame:
     """Each cancelled line with the sale that it takes back."""
     return C.cancellation_matches(classified(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """For each named customer, the ``k`` most fitting products that they haven't bought."""
+    return P.recommend(P.purchases(classified(spark, root)), k)
+
+
+def product_demand_forecast(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:
+    """Each product's typical and high demand in the coming weeks."""
+    return D.forecast_units(measured(D.weekly_units(classified(spark, root))), weeks)
