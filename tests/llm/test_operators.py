@@ -55,6 +55,16 @@ def test_token_files_hold_all_ids_in_order(docs, scratch_dir):
         start += n
 
 
+def test_special_names_in_any_case_match_the_tokenizer():
+    from tokenizers import Tokenizer
+    tokenizer, encode = Tokenizer.from_file(WORDS), token_files._encoder(WORDS)
+    names = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    pieces_of_text = [*names, *map(str.upper, names), *map(str.title, names), "<|", "|>", "Word", "ÉTÉ", "x1", " ", "\n", "end"]
+    for _ in range(2000):
+        text = "".join(RANDOM.choice(pieces_of_text) for _ in range(RANDOM.randint(0, 9)))
+        assert np.frombuffer(encode(text.encode()), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_blocks_keep_outliers():
     ids = np.array([7] * 500 + [4_000_000_000, 9], np.uint32)
     assert (token_files.unpack_block(token_files.pack_block(ids)) == ids).all()
@@ -198,6 +208,7 @@ def test_rare_kinds_of_personal_data_are_found_among_many_numbers(spark, monkeyp
              + (f" ssn {digits(3)}-{digits(2)}-{digits(4)}" if i % 2 else "")) for i in range(300)]
     found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r.doc_id for r in found if any(s.kind == "identity" for s in r.spans)} == set(range(1, 300, 2))
+    assert all(r.spans == sorted(r.spans, key=lambda s: (s.rank, s.start)) for r in found)
 
 
 def test_quality_measures_and_verdicts(docs):

@@ -158,9 +158,12 @@ def find_personal_data(docs: DataFrame, precision: float = 0.95) -> DataFrame:
         limit = reduce(lambda rest, k: F.when(p["kind"] == k, cuts[k]).otherwise(rest), cuts, F.lit(float("inf")))
         return score(p["features"]) >= limit
 
-    added = F.transform(without_overlaps(F.filter("proposed", passes), F.col("base")), lambda p: F.struct(
-        p["start"].alias("start"), F.lit(len(KINDS)).alias("rank"), p["end"].alias("end"), p["kind"].alias("kind")))
-    return examined.select("doc_id", "base", F.concat("base", F.array_sort(added)).alias("spans"))
+    # Kinds follow each other in the order of PROPOSALS, spans of a kind by start.
+    rank = lambda kind: F.array_position(F.array(*map(F.lit, PROPOSALS)), kind).cast("int")
+    added = F.array_sort(F.transform(without_overlaps(F.filter("proposed", passes), F.col("base")), lambda p: F.struct(
+        (F.lit(len(KINDS)) + rank(p["kind"])).alias("rank"), p["start"].alias("start"), p["end"].alias("end"), p["kind"].alias("kind"))))
+    added = F.transform(added, lambda p: F.struct(*[p[name].alias(name) for name in ("start", "rank", "end", "kind")]))
+    return examined.select("doc_id", "base", F.concat("base", added).alias("spans"))
 
 
 def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -72,22 +72,19 @@ def _encoder(path: str):
     """A function from a text to its ids as little-endian 32-bit integers.
 
     The vocabulary ignores case and drops white space, so the ids of a text are
-    those of its words in a row, and frequent words are encoded once.
+    those of its words in a row, and frequent words are encoded once.  Only the
+    names of special tokens mind case; a text that may hold one is encoded whole.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+    names = [name.lower().encode() for name in special]
     mark, mark_id = max(special.items())
     known: dict[bytes, bytes] = {}
 
     def learn(words: list[bytes]) -> None:
         joined = b" ".join(words).decode()
-        if any(name in joined for name in special):
-            for w in words:
-                ids = tokenizer.encode(w.decode(), add_special_tokens=False).ids
-                known[w] = np.array(ids, "<u4").tobytes()
-            return
         ids = np.array(tokenizer.encode_batch_fast([joined.replace(" ", mark)],
                                                    add_special_tokens=False)[0].ids, "<u4")
         ends = np.flatnonzero(ids == mark_id)
@@ -96,7 +93,10 @@ def _encoder(path: str):
             known[w] = flat[4 * i:4 * j]
 
     def encode(text: bytes) -> bytes:
-        words = text.lower().split()
+        lower = text.lower()
+        if any(name in lower for name in names):
+            return np.array(tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
+        words = lower.split()
         if new := list(set(words).difference(known)):
             if len(known) + len(new) > CACHED_WORDS:
                 known.clear()
