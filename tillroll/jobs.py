@@ -20,6 +20,7 @@ from tillroll.config import DEFAULT_RULES
 from tillroll.operators import analytics as A
 from tillroll.operators import approx as X
 from tillroll.operators import baskets as B
+from tillroll.operators import breaks, loyalty, spelling
 from tillroll.operators import forecast as D
 from tillroll.operators import habits as H
 from tillroll.operators import monitoring as M
@@ -623,3 +624,23 @@ def product_recommendations(spark: SparkSession, root: str, k: int = 10) -> Data
 def product_demand_forecast(spark: SparkSession, root: str, weeks: int = 4) -> DataFrame:
     """Each product's typical and high demand in the coming weeks."""
     return D.forecast_units(measured(D.weekly_units(classified(spark, root))), weeks)
+
+
+def misspelt_descriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Misspelt words of each product description, with the word that was probably meant."""
+    return spelling.misspelt_descriptions(bronze(spark, root, ["StockCode", "Description"]))
+
+
+def product_sales_breaks(spark: SparkSession, root: str, penalty: float = 20.0) -> DataFrame:
+    """Periods in which each product was on a steady share of invoices."""
+    return breaks.product_sales_breaks(classified(spark, root), penalty)
+
+
+def repurchase_chance(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """Each named customer's chance to buy within ``days``, and how the same forecast did one period ago."""
+    return loyalty.repurchase_chance(classified(spark, root), days)
+
+
+def purchase_sequences(spark: SparkSession, root: str, min_support: float = 0.1) -> DataFrame:
+    """Sequences of products that many customers buy one after another."""
+    return loyalty.purchase_sequences(classified(spark, root), min_support)
