@@ -27,16 +27,16 @@ def every_cut(held, totals, penalty):
                 k, n = sum(held[a:b]), sum(totals[a:b])
                 cost += penalty - (2 * k * math.log(k / n) if k else 0)
             best = min(best or (math.inf,), (round(cost, 7), len(starts), starts))
-    return list(zip(best[2], (*best[2][1:], len(held))))
+    return list(best[2])
 
 
 def test_periods_are_the_cheapest():
     draw = random.Random(6)
     for _ in range(150):
         totals = [draw.randint(1, 40) for _ in range(draw.randint(1, 9))]
-        held = [draw.choice([0, 0, n, n // 2, draw.randint(0, n)]) for n in totals]
+        held = [[draw.choice([0, 0, n, n // 2, draw.randint(0, n)]) for n in totals] for _ in range(3)]
         penalty = draw.choice([0.5, 3.0, 20.0])
-        assert breaks.best_periods(np.array(held), np.array(totals), penalty) == every_cut(held, totals, penalty)
+        assert breaks.best_periods(np.array(held), np.array(totals), penalty) == [every_cut(h, totals, penalty) for h in held]
 
 
 def test_a_planted_break_is_found_and_noise_is_not(spark):

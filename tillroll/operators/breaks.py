@@ -11,24 +11,38 @@ from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, RetailRules
 
+PRODUCTS_AT_ONCE = 256
 
-def best_periods(held: np.ndarray, invoices: np.ndarray, penalty: float) -> list[tuple[int, int]]:
-    """Cut days into periods (first day, day after the last) of steady share ``held / invoices``.
+
+def best_periods(held: np.ndarray, invoices: np.ndarray, penalty: float) -> list[list[int]]:
+    """First days of the periods of steady share ``held / invoices``, for each row of ``held``.
 
     Each period costs its deviance and ``penalty``.  The cheapest cuts up to
     each day build on those up to an earlier one.  Equal costs go to fewer
     periods, then to earlier starts.
     """
-    k, n = np.concatenate([[0], np.cumsum(held)]), np.concatenate([[0], np.cumsum(invoices)])
-    cost, starts = np.zeros(len(k)), [()] * len(k)
-    for end in range(1, len(k)):
-        inside = (k[end] - k[:end]).astype(float)
-        share = inside / (n[end] - n[:end])
-        total = cost[:end] + penalty - 2 * inside * np.log(np.where(inside > 0, share, 1.0))
-        cost[end] = total.min()
-        ties = np.flatnonzero(total <= cost[end] + 1e-9 * max(1.0, abs(cost[end])))
-        starts[end] = min(((*starts[i], int(i)) for i in ties), key=lambda s: (len(s), s))
-    return list(zip(starts[-1], [*starts[-1][1:], len(held)]))
+    k = np.pad(np.cumsum(held, axis=1), ((0, 0), (1, 0)))
+    n = np.concatenate([[0], np.cumsum(invoices)])
+    cost, last = np.zeros(k.shape), np.zeros(k.shape, np.int64)
+
+    def starts(row: int, end: int) -> list[int]:
+        found = []
+        while end:
+            end = int(last[row, end])
+            found.append(end)
+        return found[::-1]
+
+    for end in range(1, k.shape[1]):
+        inside = (k[:, end:end + 1] - k[:, :end]).astype(float)
+        share = np.where(inside > 0, inside / (n[end] - n[:end]), 1.0)
+        total = cost[:, :end] + penalty - 2 * inside * np.log(share)
+        cost[:, end] = total.min(axis=1)
+        ties = total <= (cost[:, end] + 1e-9 * np.maximum(1.0, np.abs(cost[:, end])))[:, None]
+        last[:, end] = ties.argmax(axis=1)
+        for row in np.flatnonzero(ties.sum(axis=1) > 1):
+            cuts = [[*starts(row, int(i)), int(i)] for i in np.flatnonzero(ties[row])]
+            last[row, end] = min(cuts, key=lambda c: (len(c), c))[-1]
+    return [starts(row, k.shape[1] - 1) for row in range(len(k))]
 
 
 def product_sales_breaks(classified: DataFrame, penalty: float = 20.0, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
@@ -49,16 +63,20 @@ def product_sales_breaks(classified: DataFrame, penalty: float = 20.0, rules: Re
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for code, on in zip(batch["StockCode"].to_pylist(), batch["on"].to_pylist()):
-                held = np.zeros(len(totals), np.int64)
-                for item in on:
-                    held[place[item["day"]]] = item["n"]
-                for a, b in best_periods(held, totals, penalty):
-                    k = int(held[a:b].sum())
-                    rows.append((code, trading[a], trading[b - 1], k, k / int(totals[a:b].sum())))
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+            for piece in (batch.slice(i, PRODUCTS_AT_ONCE) for i in range(0, len(batch), PRODUCTS_AT_ONCE)):
+                held = np.zeros((len(piece), len(totals)), np.int64)
+                for row, on in enumerate(piece["on"].to_pylist()):
+                    for item in on:
+                        held[row, place[item["day"]]] = item["n"]
+                rows = []
+                for code, sales, starts in zip(piece["StockCode"].to_pylist(), held, best_periods(held, totals, penalty)):
+                    for a, b in zip(starts, [*starts[1:], len(totals)]):
+                        k = int(sales[a:b].sum())
+                        rows.append((code, trading[a], trading[b - 1], k, k / int(totals[a:b].sum())))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    daily = sold.groupBy("StockCode", "day").agg(F.count(F.lit(1)).alias("n"))
+    # The rows are few but take long, so their number of tasks is fixed instead of following their size.
+    tasks = int(classified.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    daily = sold.groupBy("StockCode", "day").agg(F.count(F.lit(1)).alias("n")).repartition(tasks, "StockCode")
     return daily.groupBy("StockCode").agg(F.collect_list(F.struct("day", "n")).alias("on")) \
         .mapInArrow(run, "StockCode string, valid_from date, valid_to date, invoices long, share double")

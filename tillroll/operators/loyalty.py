@@ -69,9 +69,9 @@ def purchase_sequences(classified: DataFrame, min_support: float = 0.1, min_cust
     """(items, size, customers, next_rate): products that many customers buy in this order on later days.
 
     Sequences grow by one item at a time.  For each customer and sequence only
-    the earliest day on which it can be complete matters, so longer sequences
-    come from a join with the later purchases of items that are frequent
-    themselves.  Each length is counted over all customers before the next.
+    the earliest day on which it can be complete matters.  A sequence can only
+    be frequent if it is so without its first item, so each customer's purchases
+    are joined with just the items that may follow.
     """
     checkpoint_dir(classified.sparkSession)
     bought = measured(classified.where(
@@ -93,6 +93,7 @@ def purchase_sequences(classified: DataFrame, min_support: float = 0.1, min_cust
             bought = measured(bought.join(counts.select(F.col("items")[0].alias("StockCode")), "StockCode", "left_semi"))
         frequent.append(counts)
         before = counts.select(F.col("items").alias("start"), F.col("customers").alias("of"))
-        going = followed.join(counts.select("items"), "items", "left_semi")
-        followed = going.join(bought, "CustomerID").where(F.col("day") > F.col("done")) \
+        ends = counts.select(F.slice("items", 1, F.size("items") - 1).alias("middle"), F.element_at("items", -1).alias("StockCode"))
+        longer = counts.select("items", F.slice("items", 2, F.size("items")).alias("middle")).join(ends, "middle").select("items", "StockCode")
+        followed = followed.join(longer, "items").join(bought, ["CustomerID", "StockCode"]).where(F.col("day") > F.col("done")) \
             .groupBy("CustomerID", F.concat("items", F.array("StockCode")).alias("items")).agg(F.min("day").alias("done")).checkpoint()
