@@ -36,10 +36,12 @@ from tillroll.operators.bronze import BRONZE_COLUMNS, bronze_lines, lineage_stam
 from tillroll.plans.backfill import backfill
 from tillroll.plans.gold import Gold, build_gold
 from tillroll.plans.load import append_load, replace_load
-from tillroll.plans.medallion import run_medallion
+from tillroll.plans.medallion import (Layout, bronze_stage, gold_stage, run_medallion, run_stage, silver_stage,
+                                      stored_facts)
+from tillroll.plans.runlog import logged_stage
 from tillroll.sources.export import (WH_COUNTRY_SCHEMA, WH_CUSTOMER_SCHEMA, WH_PRODUCT_SCHEMA, read_invoice_lines,
                                      read_parquet_table, read_run_log, table_path)
-from tillroll.sources.tables import measured, write_table
+from tillroll.sources.tables import measured, read_table, write_table
 from tillroll.streaming.jobs import stream_bronze, stream_silver
 from tillroll.streaming.jobs import stream_customer_rfm as stream_rfm
 from tillroll.streaming.jobs import stream_daily_sales as stream_daily
@@ -94,16 +96,40 @@ def facts(spark: SparkSession, root: str) -> DataFrame:
     return star.fact_all(star.classified_lines(sv), dates, countries)
 
 
+def _kept(df: DataFrame, target: str | None, name: str, notes: tuple[str, ...] = ()) -> DataFrame:
+    """``df``; with a ``target`` folder, its table ``name`` is replaced by ``df`` without the columns ``notes``."""
+    if target is None:
+        return df
+    stored = measured(df)
+    write_table(stored.drop(*notes), target, name)
+    return stored
+
+
 # ---------------------------------------------------------------- bronze / silver
 
-def bronze_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze: each line number once, missing-value tokens as null, stamped with ingest time and source."""
-    return bronze_stamped(spark, root)
+def bronze_ingest(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Bronze: each line number once, missing-value tokens as null, stamped with ingest time and source.
+
+    With a pipeline folder as ``target``, its bronze table is replaced and the stage logged.
+    """
+    if target is None:
+        return bronze_stamped(spark, root)
+    layout = Layout(target)
+    run_stage(spark, layout, "bronze", lambda: bronze_stage(
+        spark, table_path(root, "invoice_lines"), False, layout, DEFAULT_INGEST_TIME, DEFAULT_SOURCE, DEFAULT_RULES))
+    return read_table(spark, layout.bronze, "dados_brutos")
+
 
+def silver_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Silver: every bronze line with its code's canonical description and its parsed invoice time.
 
-def silver_build(spark: SparkSession, root: str) -> DataFrame:
-    """Silver: every bronze line with its code's canonical description and its parsed invoice time."""
-    return silver_stamped(spark, root)
+    With a pipeline folder as ``target``, silver and its audits are made from the folder's bronze table, and the stage is logged.
+    """
+    if target is None:
+        return silver_stamped(spark, root)
+    layout = Layout(target)
+    run_stage(spark, layout, "silver", lambda: silver_stage(spark, layout, DEFAULT_RULES))
+    return read_table(spark, layout.silver, "dados_limpos")
 
 
 def first_valid_description(spark: SparkSession, root: str) -> DataFrame:
@@ -149,9 +175,9 @@ def inconsistent_lines(spark: SparkSession, root: str) -> DataFrame:
     return S.inconsistent_lines(bronze(spark, root, ["InvoiceNo", "StockCode", "Quantity", "UnitPrice"]))
 
 
-def unparseable_dates(spark: SparkSession, root: str) -> DataFrame:
-    """Lines whose invoice time is missing or unreadable, for quarantine."""
-    return S.unparseable_dates(bronze(spark, root, ["InvoiceNo", "InvoiceDate"]))
+def unparseable_dates(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Lines whose invoice time is missing or unreadable; with ``target``, also put aside there as a table."""
+    return _kept(S.unparseable_dates(bronze(spark, root, ["InvoiceNo", "InvoiceDate"])), target, "quarantine_unparseable_dates")
 
 
 def description_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -203,9 +229,16 @@ def transaction_classes(spark: SparkSession, root: str) -> DataFrame:
     return facts(spark, root)
 
 
-def gold_build(spark: SparkSession, root: str) -> DataFrame:
-    """The gold fact table (as transaction_classes); the batch run also writes the other gold tables."""
-    return facts(spark, root)
+def gold_build(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The gold fact table, as transaction_classes.
+
+    With a pipeline folder as ``target``, all gold tables are made from the folder's silver table, and the stage is logged.
+    """
+    if target is None:
+        return facts(spark, root)
+    layout = Layout(target)
+    run_stage(spark, layout, "gold", lambda: gold_stage(spark, layout, DEFAULT_RULES))
+    return stored_facts(spark, layout, DEFAULT_RULES)
 
 
 def fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -435,7 +468,8 @@ def wh_tables(spark: SparkSession, root: str):
 
 
 def gold(spark: SparkSession, root: str) -> Gold:
-    return build_gold(silver(spark, root, CLASSIFY_COLUMNS + ["Description"]))
+    """The gold tables over silver lines stored once, as each table reads them."""
+    return build_gold(measured(silver(spark, root, CLASSIFY_COLUMNS + ["Description"])))
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
@@ -468,33 +502,37 @@ def append_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return W.append_key_conflicts(g.dim_country, g.dim_product, g.dim_customer, c, p, u)
 
 
-def country_dim_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The warehouse country dimension merged with the gold countries."""
+def country_dim_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The warehouse country dimension merged with the gold countries; replaces the table in ``target``, if given."""
     c, _, _ = wh_tables(spark, root)
-    return W.merge_country_dim(star.dim_country(silver(spark, root, ["Country"])), c, DEFAULT_LOAD_TIME)
+    merged = W.merge_country_dim(star.dim_country(silver(spark, root, ["Country"])), c, DEFAULT_LOAD_TIME)
+    return _kept(merged, target, "dim_country", ("is_new",))
 
 
-def product_dim_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The warehouse product dimension merged with the gold products."""
+def product_dim_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The warehouse product dimension merged with the gold products; replaces the table in ``target``, if given."""
     _, p, _ = wh_tables(spark, root)
-    return W.merge_product_dim(star.dim_product(bronze(spark, root, ["StockCode", "Description"])), p,
-                               DEFAULT_LOAD_TIME)
+    merged = W.merge_product_dim(star.dim_product(bronze(spark, root, ["StockCode", "Description"])), p, DEFAULT_LOAD_TIME)
+    return _kept(merged, target, "dim_product", ("change",))
 
 
-def customer_dim_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The warehouse customer dimension merged with the gold customers."""
+def customer_dim_merge(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """The warehouse customer dimension merged with the gold customers; replaces the table in ``target``, if given."""
     c, _, u = wh_tables(spark, root)
     sv = silver(spark, root, CLASSIFY_COLUMNS)
     countries = measured(star.dim_country(sv))
     customers = star.dim_customer(star.with_country_ids(star.classified_lines(sv), countries))
     merged = W.merge_country_dim(countries, c, DEFAULT_LOAD_TIME)
-    return W.merge_customer_dim(customers, countries, u, merged, DEFAULT_LOAD_TIME)
+    return _kept(W.merge_customer_dim(customers, countries, u, merged, DEFAULT_LOAD_TIME), target, "dim_customer", ("change",))
 
 
 def warehouse_replace_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Load the conformed gold tables into a warehouse folder (a new one by default)."""
     target = target or run_folder(spark, "warehouse")
-    return replace_load(spark, gold(spark, root), target, DEFAULT_LOAD_TIME)
+    with logged_stage(spark, os.path.join(target, "run_log"), "load") as stage:
+        loaded = replace_load(spark, gold(spark, root), target, DEFAULT_LOAD_TIME)
+        stage.rows = loaded.where("table_name = 'fact_all'").first().row_count
+    return loaded
 
 
 def warehouse_append_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -504,7 +542,10 @@ def warehouse_append_load(spark: SparkSession, root: str, target: str | None = N
         c, p, u = wh_tables(spark, root)
         for name, df in [("dim_country", c), ("dim_product", p), ("dim_customer", u)]:
             write_table(df, target, name)
-    return append_load(spark, gold(spark, root), target, DEFAULT_LOAD_TIME)
+    with logged_stage(spark, os.path.join(target, "run_log"), "load") as stage:
+        changes = append_load(spark, gold(spark, root), target, DEFAULT_LOAD_TIME)
+        stage.rows = changes.where("table_name = 'fact_all'").first().inserted
+    return changes
 
 
 def warehouse_backfill(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

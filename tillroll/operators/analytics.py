@@ -103,27 +103,6 @@ def sales_totals(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> D
     return t.withColumn("net", F.col("gross") + F.col("cancelled") - F.col("fees"))
 
 
-def gross_sales(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Sum of total_value over sales (0 when there are none)."""
-    return sales_totals(classified, rules).select("gross")
-
-
-def net_sales(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Gross sales plus (negative) cancellations minus fees."""
-    return sales_totals(classified, rules).select("net")
-
-
-def sales_volume(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Distinct sales invoices and units sold."""
-    return sales_totals(classified, rules).select("orders", "units")
-
-
-def dimension_counts(customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows of the customer and product dimensions (placeholders and fee codes count)."""
-    return customers.agg(F.count(F.lit(1)).alias("customers")).crossJoin(
-        products.agg(F.count(F.lit(1)).alias("products")))
-
-
 def kpi_metrics(classified: DataFrame, customers: DataFrame, products: DataFrame,
                 rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """The six headline KPIs as (Metrics, Value) rows."""

@@ -1,9 +1,8 @@
 """Layer and warehouse tables stored as Parquet folders under a root path.
 
-``write_table`` overwrites or appends a whole table.  A table that is read by
-the plan that replaces it (a dimension merge) is first materialised through
-``DataFrame.checkpoint`` into the cluster's shared checkpoint folder, so the
-overwrite never deletes files the plan still reads.
+``write_table`` overwrites or appends a whole table.  A result that is made from
+the table it replaces (a dimension merge) is first stored with ``measured``, so
+the overwrite never deletes files that a plan still reads.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.session import checkpoint_dir, work_folder
+from tillroll.session import work_folder
 
 
 def table_location(root: str, name: str) -> str:
@@ -60,12 +59,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> int:
-    """Overwrite a table with a plan that may read the same table."""
-    checkpoint_dir(df.sparkSession)
-    return write_table(df.checkpoint(eager=True), root, name)
-
-
 def loaded_tables(spark: SparkSession, root: str, names: list[str]) -> DataFrame:
     """(table_name, row_count) of the given tables as they are stored."""
     parts = [read_table(spark, root, n).agg(F.count(F.lit(1)).alias("row_count"))
