@@ -20,7 +20,7 @@ from tillroll.config import DEFAULT_RULES
 from tillroll.operators import analytics as A
 from tillroll.operators import approx as X
 from tillroll.operators import baskets as B
-from tillroll.operators import breaks, loyalty, spelling
+from tillroll.operators import breaks, cube, loyalty, spelling
 from tillroll.operators import forecast as D
 from tillroll.operators import habits as H
 from tillroll.operators import monitoring as M
@@ -685,3 +685,14 @@ def repurchase_chance(spark: SparkSession, root: str, days: int = 90) -> DataFra
 def purchase_sequences(spark: SparkSession, root: str, min_support: float = 0.1) -> DataFrame:
     """Sequences of products that many customers buy one after another."""
     return loyalty.purchase_sequences(classified(spark, root), min_support)
+
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales for every mix of month, country and product, totals included, from the star schema."""
+    sv, countries, dates = gold_dims(spark, root)
+    return cube.sales_cube(star.fact_all(star.classified_lines(sv), dates, countries), dates, countries)
+
+
+def silver_preview(spark: SparkSession, root: str, lines: int = 5) -> DataFrame:
+    """The first silver lines in export order, for a look at a new delivery."""
+    return R.preview(silver_stamped(spark, root), ["line_no"], lines)

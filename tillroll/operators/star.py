@@ -100,6 +100,11 @@ def fact_all(classified: DataFrame, dates: DataFrame, countries: DataFrame,
             .select(*FACT_COLUMNS, *(extra or [])))
 
 
+def attach_date(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Facts with the InvoiceDate that their DateID stands for (null on a miss)."""
+    return facts.join(dates.select("DateID", "InvoiceDate"), "DateID", "left")
+
+
 def with_country_ids(classified: DataFrame, countries: DataFrame) -> DataFrame:
     """Classified lines with their CountryID: the part of the fact table the customer dimension needs."""
     return classified.join(countries.select("Country", "CountryID"), "Country", "left")

@@ -15,10 +15,11 @@ from tillroll.operators import quality as Q
 from tillroll.operators import reports as R
 from tillroll.operators import returns as C
 from tillroll.operators import silver as S
-from tillroll.operators import spelling, star
+from tillroll.operators import cube, spelling, star
 from tillroll.operators import warehouse as W
 
 ORACLE_SQL = {
+    "sales_cube": cube.SALES_CUBE_SQL,
     "misspelt_descriptions": spelling.MISSPELT_DESCRIPTIONS_SQL,
     "cancellation_matches": C.CANCELLATION_MATCHES_SQL,
     "bronze_ingest": S.BRONZE_INGEST_SQL,

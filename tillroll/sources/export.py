@@ -92,7 +92,8 @@ def read_invoice_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1
     # Ids rise by one within a task, and a task reads a file from start to end.
     files = read.groupBy("_file").agg(F.count(F.lit(1)).alias("_records"), F.min("_at").alias("_first"))
     before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    starts = files.select("_file", (F.coalesce(F.sum("_records").over(before), F.lit(0)) + 1 - F.col("_first")).alias("_shift"))
+    shift = F.coalesce(F.sum("_records").over(before), F.lit(0)) + 1 - F.col("_first")
+    starts = measured(files.select("_file", shift.alias("_shift")))
     return read.join(starts, "_file").select((F.col("_at") + F.col("_shift")).alias("line_no"), *EXPORT_COLUMNS)
 
 
