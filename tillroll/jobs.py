@@ -696,3 +696,9 @@ def sales_cube(spark: SparkSession, root: str) -> DataFrame:
 def silver_preview(spark: SparkSession, root: str, lines: int = 5) -> DataFrame:
     """The first silver lines in export order, for a look at a new delivery."""
     return R.preview(silver_stamped(spark, root), ["line_no"], lines)
+
+
+def stock_write_offs(spark: SparkSession, root: str) -> DataFrame:
+    """Stock written off per product, valued at the price it was selling for at the time."""
+    sv = silver(spark, root, CLASSIFY_COLUMNS)
+    return C.stock_write_offs(sv, H.price_change_history(star.classified_lines(sv)))

@@ -19,6 +19,7 @@ from tillroll.operators import cube, spelling, star
 from tillroll.operators import warehouse as W
 
 ORACLE_SQL = {
+    "stock_write_offs": C.STOCK_WRITE_OFFS_SQL,
     "sales_cube": cube.SALES_CUBE_SQL,
     "misspelt_descriptions": spelling.MISSPELT_DESCRIPTIONS_SQL,
     "cancellation_matches": C.CANCELLATION_MATCHES_SQL,
