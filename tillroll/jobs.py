@@ -34,6 +34,7 @@ from tillroll.operators import warehouse as W
 from tillroll.operators import recommend as P
 from tillroll.operators.bronze import BRONZE_COLUMNS, bronze_lines, lineage_stamp
 from tillroll.plans.backfill import backfill
+from tillroll.plans.erasure import WAREHOUSE_CUSTOMERS, erase_customers
 from tillroll.plans.gold import Gold, build_gold
 from tillroll.plans.load import append_load, replace_load
 from tillroll.plans.medallion import (Layout, bronze_stage, gold_stage, run_medallion, run_stage, silver_stage,
@@ -554,6 +555,24 @@ def warehouse_backfill(spark: SparkSession, root: str, target: str | None = None
                     DEFAULT_LOAD_TIME)
 
 
+def customer_erasure(spark: SparkSession, root: str, customers: DataFrame | None = None, target: str | None = None,
+                     days: int = 180) -> DataFrame:
+    """Erase ``customers`` (a CustomerID text column) from every stored table of a pipeline folder.
+
+    By default these are the customers without a sale in the last ``days`` days.
+    Without a ``target`` folder, the layers of ``root`` are first stored in a new one.
+    """
+    if target is None:
+        target = run_folder(spark, "erasure")
+        for build in (bronze_ingest, silver_build, gold_build):
+            build(spark, root, target)
+        write_table(wh_tables(spark, root)[2], target, WAREHOUSE_CUSTOMERS)
+    if customers is None:
+        stored_silver = read_table(spark, Layout(target).silver, "dados_limpos")
+        customers = H.customer_churn_flags(star.classified_lines(stored_silver), days)
+    return erase_customers(spark, target, customers, DEFAULT_LOAD_TIME)
+
+
 def medallion_batch_run(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Run bronze, silver, gold and load over the export of ``root`` into a pipeline folder."""
     target = target or run_folder(spark, "medallion")

@@ -45,6 +45,12 @@ def measured(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_stored(df: DataFrame) -> None:
+    """Delete the folder of a table that ``measured`` has stored in this run."""
+    path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.dirname(df.inputFiles()[0]))
+    path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     """True when the table folder holds a committed write (Spark's _SUCCESS marker)."""
     jvm = spark.sparkContext._jvm
