@@ -46,7 +46,7 @@ BINS = 20
 
 def _upper_tail(z: Column) -> Column:
     """Chance that a standard normal variable exceeds z, to about 0.0002."""
-    return 1 / (1 + F.exp(F.least(F.lit(500.0), 1.5976 * z + 0.07056 * F.pow(z, F.lit(3.0)))))
+    return bind(z, lambda z: 1 / (1 + F.exp(F.least(F.lit(500.0), 1.5976 * z + 0.07056 * F.pow(z, F.lit(3.0))))))
 
 
 def encoding(value: Column) -> Column:
@@ -66,25 +66,32 @@ def randomness(value: Column, kind: Column) -> Column:
     plain = F.translate(F.regexp_replace(value, "=+$", ""), "-_", "+/")
     plain = F.when(kind.isin("hex", "base36"), F.lower(plain)).otherwise(plain)
 
-    def tests(codes: Column) -> Column:
+    def tests(plain: Column, codes: Column) -> Column:
         n = F.size(codes).cast("double")
         add = lambda total, x: total + x
-        counts = F.transform(F.array_distinct(codes), lambda c: F.pow(F.size(F.filter(codes, lambda d: d == c)).cast("double"), F.lit(2.0)))
+        # A character's count is what the string loses without it.
+        counts = F.transform(F.split(alphabet, ""), lambda c: F.pow(n - F.char_length(F.replace(plain, c, F.lit(""))), F.lit(2.0)))
         chi = size / n * F.aggregate(counts, F.lit(0.0), add) - n
         freedom = size - 1
         # Wilson and Hilferty's cube root brings chi-squared close to normal.
         even = (F.pow(F.greatest(chi, F.lit(0.0)) / freedom, F.lit(1 / 3)) - (1 - 2 / (9 * freedom))) / F.sqrt(2 / (9 * freedom))
-        pairs = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1),
-                           lambda a, b: F.struct(a.alias("a"), b.alias("b")))
-        turns = F.size(F.filter(pairs, lambda p: (p["a"] < size / 2) != (p["b"] < size / 2))).cast("double")
-        runs = (turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         middle, spread = (size - 1) / 2, (size * size - 1) / 12
-        products = F.transform(pairs, lambda p: (p["a"] - middle) * (p["b"] - middle))
-        serial = F.aggregate(products, F.lit(0.0), add) / (spread * F.sqrt(n - 1))
-        return F.least(F.lit(1.0), 3 * F.least(_upper_tail(even), 2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial))))
+        products = F.zip_with(F.slice(codes, 1, F.size(codes) - 1), F.slice(codes, 2, F.size(codes) - 1), lambda a, b: (a - middle) * (b - middle))
 
-    places = F.transform(F.split(plain, "(?<=.)(?=.)"), lambda c: (F.position(c, alphabet) - 1).cast("double"))
-    return bind(places, tests)
+        def neighbours(products: Column) -> Column:
+            # Neighbours from different halves of the alphabet have a negative product.
+            turns = F.size(F.filter(products, lambda p: p < 0)).cast("double")
+            runs = (turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)
+            serial = F.aggregate(products, F.lit(0.0), add) / (spread * F.sqrt(n - 1))
+            return F.least(2 * _upper_tail(F.abs(runs)), 2 * _upper_tail(F.abs(serial)))
+
+        return F.least(F.lit(1.0), 3 * F.least(_upper_tail(even), bind(products, neighbours)))
+
+    def placed(plain: Column) -> Column:
+        places = F.transform(F.split(plain, ""), lambda c: (F.position(c, alphabet) - 1).cast("double"))
+        return bind(places, lambda codes: tests(plain, codes))
+
+    return bind(plain, placed)
 
 
 def base_spans(text: Column) -> dict[str, Column]:

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<start:int,end:int,value:string>>"
+BLOCK = 256
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -20,26 +21,44 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def in_blocks(items: Column) -> Column:
+    """The array cut into arrays of ``BLOCK`` items, the last one shorter."""
+    blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(items) - 1) / BLOCK).cast("int")),
+                         lambda b: F.slice(items, b * BLOCK + 1, BLOCK))
+    return F.when(F.size(items) > 0, blocks).otherwise(F.slice(F.array(items), 1, 0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], first: int) -> Column:
+    """For each integer of an array, ``first`` combined with all integers before it.
+
+    An array grows by copying, so one pass over many values would take time with
+    their square.  Blocks are combined first and then filled in.
+    """
+    def before(numbers: Column, start: Column) -> Column:
+        begin = F.struct(start.alias("at"), F.array().cast("array<int>").alias("out"))
+        return F.aggregate(numbers, begin, lambda state, n: F.struct(
+            combine(state["at"], n).alias("at"), F.concat(state["out"], F.array(state["at"])).alias("out")), lambda state: state["out"])
+
+    def filled(blocks: Column) -> Column:
+        totals = F.transform(blocks, lambda block: F.aggregate(block, F.lit(first), combine))
+        return F.flatten(F.zip_with(blocks, before(totals, F.lit(first)), before))
+
+    return F.when(F.size(values) > BLOCK, bind(in_blocks(values), filled)).otherwise(before(values, F.lit(first)))
+
+
 def find_spans(text: Column, pattern: str) -> Column:
     """Leftmost, non-overlapping matches of ``pattern``: array of (start, end, value).
 
     The pattern must not match an empty string.  A null text gives an empty array.
     """
     def place(found: Column) -> Column:
-        gaps = F.transform(F.split(text, pattern), lambda gap: F.char_length(gap))
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("out"))
-
-        def step(state: Column, item: Column) -> Column:
-            start = state["at"] + item["gap"]
-            end = start + F.char_length(item["value"])
-            span = F.struct(start.alias("start"), end.alias("end"), item["value"].alias("value"))
-            return F.struct(end.alias("at"), F.concat(state["out"], F.array(span)).alias("out"))
-
-        pairs = F.zip_with(found, F.slice(gaps, 1, F.size(found)),
-                           lambda value, gap: F.struct(value.alias("value"), gap.alias("gap")))
-        return F.aggregate(pairs, begin, step, lambda state: state["out"])
+        pairs = F.zip_with(found, F.slice(F.split(text, pattern), 1, F.size(found)), lambda value, gap: F.struct(
+            value.alias("value"), F.char_length(gap).alias("gap"), F.char_length(value).alias("n")))
+        return bind(pairs, lambda pairs: F.zip_with(
+            pairs, bind(F.transform(pairs, lambda p: p["gap"] + p["n"]), lambda sizes: running(sizes, lambda a, b: a + b, 0)),
+            lambda p, at: F.struct((at + p["gap"]).alias("start"), (at + p["gap"] + p["n"]).alias("end"), p["value"].alias("value"))))
 
-    found = F.when(text.rlike(pattern), place(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))))
+    found = F.when(text.rlike(pattern), bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), place))
     return F.coalesce(found, F.array().cast(SPAN))
 
 
@@ -50,8 +69,17 @@ def label_spans(spans: Column, kind: str, order: int) -> Column:
 
 
 def without_overlaps(spans: Column, taken: Column) -> Column:
-    """The spans that share no character with a span of ``taken``."""
-    return F.filter(spans, lambda s: ~F.exists(taken, lambda t: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    """The spans that share no character with a span of ``taken``, in their order."""
+    def free(ranges: Column) -> Column:
+        # With the furthest end so far in place of each end, most blocks can be passed over.
+        ends = bind(F.transform(ranges, lambda r: r["end"]), lambda e: running(e, lambda a, b: F.greatest(a, b), 0))
+        reach = F.zip_with(ranges, ends, lambda r, e: F.struct(r["start"].alias("start"), F.greatest(e, r["end"]).alias("end")))
+        return bind(bind(reach, in_blocks), lambda blocks: F.filter(spans, lambda s: ~F.exists(blocks, lambda block: (
+            (block[0]["start"] < s["end"]) & (F.element_at(block, -1)["end"] > s["start"])
+            & F.exists(block, lambda t: (s["start"] < t["end"]) & (t["start"] < s["end"]))))))
+
+    ranges = F.array_sort(F.transform(taken, lambda t: F.struct(t["start"].alias("start"), t["end"].alias("end"))))
+    return F.when((F.size(spans) == 0) | (F.size(taken) == 0), spans).otherwise(bind(ranges, free))
 
 
 def spans_text(spans: Column) -> Column:
@@ -62,14 +90,19 @@ def spans_text(spans: Column) -> Column:
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with each span replaced by ``[KIND]``; overlapping spans count as one, named by the first."""
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-
-    def step(state: Column, s: Column) -> Column:
-        fresh = F.concat(state["out"], F.array(F.substring(text, state["at"] + 1, s["start"] - state["at"]),
-                                               F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
-
-    masked = F.aggregate(F.array_sort(spans), begin, step, lambda state: F.concat(
-        F.array_join(state["out"], ""), F.substring(text, state["at"] + 1, F.char_length(text))))
-    return F.when(F.size(spans) > 0, masked).otherwise(text)
+    def fill(block: Column) -> Column:
+        first = block[0]["at"]
+        # A place is found by walking from the start of a string, so each block first cuts out its own part.
+        return bind(F.substring(text, first + 1, F.element_at(block, -1)["start"] - first), lambda part: F.transform(
+            block, lambda s: F.concat(F.substring(part, s["at"] - first + 1, s["start"] - s["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))))
+
+    def masked(spans: Column) -> Column:
+        ends = F.transform(spans, lambda s: s["end"])
+        placed = F.zip_with(spans, bind(ends, lambda e: running(e, lambda a, b: F.greatest(a, b), 0)), lambda s, at: F.struct(
+            at.alias("at"), s["start"].alias("start"), s["kind"].alias("kind")))
+        apart = F.filter(placed, lambda s: s["start"] >= s["at"])
+        filled = F.flatten(F.transform(bind(apart, in_blocks), fill))
+        whole = F.concat(F.array_join(filled, ""), F.substring(text, F.array_max(ends) + 1, F.char_length(text)))
+        return F.when(F.size(spans) > 0, whole).otherwise(text)
+
+    return bind(F.array_sort(spans), masked)
