@@ -213,7 +213,8 @@ def near_duplicate_components(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_first(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """The document with the smallest doc_id of each near-duplicate group, with its columns as they were.
 
-    Rows that share a doc_id count as one document; rows without one go.
+    Rows that share a doc_id count as one document; rows without one all stay.
     """
     groups = near_duplicates(docs, shingle, max_bits)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    first = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    return first.unionByName(docs.where(F.col("doc_id").isNull()))
