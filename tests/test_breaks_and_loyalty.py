@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tillroll import jobs
@@ -105,6 +106,18 @@ def test_chances_hold_on_a_hidden_period(spark):
     assert {k: v for k, v in again.items() if v is not None} == pytest.approx(before, abs=1e-6)
 
 
+def test_chances_after_an_observed_write(spark):
+    """Half of the customers buy every month, the others bought once."""
+    rows = [(0, "0", "A", f"{c}.0", dt.datetime(2011, 1, 1 + c % 28, 10) + dt.timedelta(days=30 * m), "Sale")
+            for c in range(120) for m in range(12 if c % 2 else 1)]
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    found = {int(float(r.CustomerID)): r.chance for r in loyalty.repurchase_chance(spark.createDataFrame(rows, SALES)).collect()}
+    assert len(found) == 120 and all(0 <= c <= 1 for c in found.values())
+    assert min(found[c] for c in range(1, 120, 2)) > max(found[c] for c in range(0, 120, 2))
+
+
 def test_chances_on_the_sample(spark):
     found = jobs.repurchase_chance(spark, data_dir("sf0.01"))
     assert found.count() == jobs.rfm(spark, data_dir("sf0.01")).where("CustomerID <> 'Unknown'").count()

@@ -6,7 +6,6 @@ from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +38,9 @@ def _chances(known: DataFrame, bought: DataFrame, asked: DataFrame, name: str) -
     if n < 50 or yes in (0, n):
         return asked.select("CustomerID", F.lit((yes + 1) / (n + 2)).alias(name))
     model = LogisticRegression(regParam=0.01).fit(features.transform(labelled))
-    return model.transform(features.transform(asked)).select("CustomerID", vector_to_array("probability")[1].alias(name))
+    # The model itself can't be sent to tasks once the session has observed a write: its training summary holds the session.
+    logit = reduce(lambda total, part: total + part, [F.lit(float(w)) * F.col(c) for c, w in zip(HABITS, model.coefficients)], F.lit(model.intercept))
+    return asked.select("CustomerID", (1 / (1 + F.exp(-logit))).alias(name))
 
 
 def repurchase_chance(classified: DataFrame, days: int = 90, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
