@@ -5,9 +5,9 @@ Pair counting prunes first: a pair can only reach the support threshold when
 both of its items do, so only frequent items enter the self-join on the
 invoice, and the pair counts are combined map-side.  An invoice with very many
 lines is one skewed join key; adaptive execution splits such partitions.
-Frequent itemsets of any size use MLlib's parallel FP-growth.  Product
-clusters are connected components of the frequent-pair graph, however long its
-chains are.
+Frequent itemsets of any size are counted level by level over the baskets'
+frequent items.  Product clusters are connected components of the frequent-pair
+graph, however long its chains are.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tillroll.config import DEFAULT_RULES, RetailRules
 from tillroll.operators.graph import connected_components
 from tillroll.operators.layer_sql import LAYER_LINES_SQL
+from tillroll.operators.patterns import count_sets, frequent_patterns, longer_sets
+from tillroll.sources.tables import measured
 
 
 def basket_items(classified: DataFrame, rules: RetailRules = DEFAULT_RULES) -> DataFrame:
@@ -56,21 +58,16 @@ def product_pair_counts(classified: DataFrame, share: float = 0.001, floor: int
 
 def frequent_itemsets(classified: DataFrame, min_support: float = 0.02, floor: int = 5,
                       rules: RetailRules = DEFAULT_RULES) -> DataFrame:
-    """Item sets of any size on at least max(floor, ceil(min_support * B)) sales invoices (FP-growth)."""
-    from pyspark.ml.fpm import FPGrowth
-
-    items = basket_items(classified, rules)
-    baskets = items.groupBy("InvoiceNo").agg(F.collect_set("StockCode").alias("items"))
-    n_baskets = baskets.count()
-    if n_baskets == 0:
-        return classified.sparkSession.createDataFrame([], "items array<string>, size int, baskets bigint")
-    need = max(floor, math.ceil(min_support * n_baskets))
-    # FP-growth keeps sets with count >= ceil(minSupport * B); aim just below the
-    # threshold so rounding can only keep more, then filter exactly.
-    model = FPGrowth(itemsCol="items", minSupport=(need - 0.5) / n_baskets, minConfidence=1.0).fit(baskets)
-    sets = model.freqItemsets.where(F.col("freq") >= need)
-    return sets.select(F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"),
-                       F.col("freq").cast("long").alias("baskets"))
+    """Item sets of any size on at least max(floor, ceil(min_support * B)) sales invoices."""
+    spark = classified.sparkSession
+    items = measured(basket_items(classified, rules))
+    need = max(floor, math.ceil(min_support * items.select("InvoiceNo").distinct().count()))
+    single = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= need).orderBy("StockCode").collect()
+    codes = [r.StockCode for r in single]
+    numbers = spark.createDataFrame(list(zip(codes, range(len(codes)))), "StockCode string, item int")
+    baskets = measured(items.join(F.broadcast(numbers), "StockCode").groupBy("InvoiceNo").agg(F.collect_list("item").alias("items")).select("items"))
+    found = frequent_patterns(baskets, [r.n for r in single], need, longer_sets, count_sets)
+    return spark.createDataFrame([([codes[i] for i in s], len(s), n) for s, n in found.items()], "items array<string>, size int, baskets long")
 
 
 def copurchase_components(classified: DataFrame, share: float = 0.001, floor: int = 2,
