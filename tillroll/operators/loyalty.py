@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, RetailRules
-from tillroll.session import checkpoint_dir
+from tillroll.operators.patterns import DAYS, count_sequences, frequent_patterns, longer_sequences
 from tillroll.sources.tables import measured
 
 HABITS = ["silence", "age", "visits", "recent", "rhythm"]
@@ -69,32 +69,22 @@ def purchase_sequences(classified: DataFrame, min_support: float = 0.1, min_cust
                        rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """(items, size, customers, next_rate): products that many customers buy in this order on later days.
 
-    Sequences grow by one item at a time.  For each customer and sequence only
-    the earliest day on which it can be complete matters.  A sequence can only
-    be frequent if it is so without its first item, so each customer's purchases
-    are joined with just the items that may follow.
+    Sequences grow by one item at a time.  For each customer only the earliest
+    day on which a sequence can be complete matters.
     """
-    checkpoint_dir(classified.sparkSession)
+    spark = classified.sparkSession
     bought = measured(classified.where(
         (F.col("TransactionType") == rules.sale) & (F.col("CustomerID") != rules.unknown_customer) & F.col("StockCode").isNotNull()
         & F.col("InvoiceDate").isNotNull()).select("CustomerID", "StockCode", F.col("InvoiceDate").cast("date").alias("day")).distinct())
     everyone = bought.select("CustomerID").distinct().count()
     least = max(float(min_customers), min_support * everyone)
-    followed = bought.groupBy("CustomerID", F.array("StockCode").alias("items")).agg(F.min("day").alias("done"))
-    before = bought.sparkSession.createDataFrame([([], everyone)], "start array<string>, of long")
-    frequent = []
-    while True:
-        counts = followed.groupBy("items").agg(F.count(F.lit(1)).alias("customers")).where(F.col("customers") >= least)
-        start = F.slice("items", 1, F.size("items") - 1)
-        counts = counts.join(before, start == F.col("start")) \
-            .select("items", F.size("items").alias("size"), "customers", (F.col("customers") / F.col("of")).alias("next_rate")).checkpoint()
-        if frequent and counts.isEmpty():
-            return reduce(DataFrame.unionByName, frequent)
-        if not frequent:
-            bought = measured(bought.join(counts.select(F.col("items")[0].alias("StockCode")), "StockCode", "left_semi"))
-        frequent.append(counts)
-        before = counts.select(F.col("items").alias("start"), F.col("customers").alias("of"))
-        ends = counts.select(F.slice("items", 1, F.size("items") - 1).alias("middle"), F.element_at("items", -1).alias("StockCode"))
-        longer = counts.select("items", F.slice("items", 2, F.size("items")).alias("middle")).join(ends, "middle").select("items", "StockCode")
-        followed = followed.join(longer, "items").join(bought, ["CustomerID", "StockCode"]).where(F.col("day") > F.col("done")) \
-            .groupBy("CustomerID", F.concat("items", F.array("StockCode")).alias("items")).agg(F.min("day").alias("done")).checkpoint()
+    single = bought.select("CustomerID", "StockCode").distinct().groupBy("StockCode").agg(F.count(F.lit(1)).alias("n")) \
+        .where(F.col("n") >= least).orderBy("StockCode").collect()
+    codes = [r.StockCode for r in single]
+    numbers = spark.createDataFrame(list(zip(codes, range(len(codes)))), "StockCode string, item long")
+    when = F.col("item") * DAYS + F.unix_date("day") + DAYS // 2
+    histories = measured(bought.join(F.broadcast(numbers), "StockCode").groupBy("CustomerID").agg(F.collect_list(when).alias("bought")).select("bought"))
+    found = frequent_patterns(histories, [r.n for r in single], least, longer_sequences, count_sequences)
+    before = found | {(): everyone}
+    return spark.createDataFrame([([codes[i] for i in s], len(s), n, n / before[s[:-1]]) for s, n in found.items()],
+                                 "items array<string>, size int, customers long, next_rate double")
