@@ -72,14 +72,14 @@ def test_batch_takes_new_data_of_the_same_name(spark, scratch_dir):
 
 
 def test_lookups_leave_the_lines_in_place(spark):
-    """With a broadcast limit below the export's size, lines are still shuffled only to drop copies."""
+    """With a broadcast limit below the export's size, lines are never shuffled, not even to drop copies."""
     limit = "spark.sql.autoBroadcastJoinThreshold"
     before = spark.conf.get(limit)
     spark.conf.set(limit, "100k")
     try:
-        for job, joins in [(jobs.transaction_classes, 2), (jobs.silver_build, 1)]:
+        for job, joins in [(jobs.transaction_classes, 3), (jobs.silver_build, 2)]:
             text = job(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
             assert text.count("BroadcastHashJoin") == joins and "SortMergeJoin" not in text
-            assert text.count("Exchange hashpartitioning") == 1
+            assert text.count("Exchange hashpartitioning") == 0
     finally:
         spark.conf.set(limit, before)
