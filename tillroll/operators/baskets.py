@@ -39,7 +39,11 @@ def pair_threshold(baskets: DataFrame, share: float = 0.001, floor: int = 2) ->
 def product_pair_counts(classified: DataFrame, share: float = 0.001, floor: int = 2,
                         rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """Unordered pairs of codes on at least s sales invoices, with support and item baskets."""
-    items = basket_items(classified, rules)
+    return frequent_pairs(measured(basket_items(classified, rules)), share, floor)
+
+
+def frequent_pairs(items: DataFrame, share: float = 0.001, floor: int = 2) -> DataFrame:
+    """``product_pair_counts`` from stored basket items, which are read several times."""
     thr = F.broadcast(pair_threshold(items, share, floor))
     item_counts = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("_baskets"))
     frequent = item_counts.crossJoin(thr).where(F.col("_baskets") >= F.col("s")).select("StockCode", "_baskets")
@@ -73,8 +77,9 @@ def frequent_itemsets(classified: DataFrame, min_support: float = 0.02, floor: i
 def copurchase_components(classified: DataFrame, share: float = 0.001, floor: int = 2,
                           rules: RetailRules = DEFAULT_RULES) -> DataFrame:
     """Each sold code with the smallest code of its connected component in the frequent-pair graph."""
-    nodes = basket_items(classified, rules).select("StockCode").distinct()
-    pairs = product_pair_counts(classified, share, floor, rules).select("item_a", "item_b")
+    items = measured(basket_items(classified, rules))
+    nodes = items.select("StockCode").distinct()
+    pairs = frequent_pairs(items, share, floor).select("item_a", "item_b")
     found = connected_components(pairs, "item_a", "item_b").withColumnRenamed("node", "StockCode")
     labels = nodes.join(found, "StockCode", "left").select("StockCode", F.coalesce("component", "StockCode").alias("component"))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
