@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.config import DEFAULT_RULES, RetailRules
+from tillroll.sources.tables import measured
 
 PRODUCTS_AT_ONCE = 256
 
@@ -52,9 +53,9 @@ def product_sales_breaks(classified: DataFrame, penalty: float = 20.0, rules: Re
     are counted by day first, so a product brings one number for each day it
     sold, and the totals, one number per trading day, reach every task.
     """
-    sold = classified.where((F.col("TransactionType") == rules.sale) & F.col("InvoiceNo").isNotNull() & F.col("StockCode").isNotNull()
-                            & F.col("InvoiceDate").isNotNull()) \
-        .select("InvoiceNo", "StockCode", F.col("InvoiceDate").cast("date").alias("day")).distinct()
+    sold = measured(classified.where((F.col("TransactionType") == rules.sale) & F.col("InvoiceNo").isNotNull()
+                                     & F.col("StockCode").isNotNull() & F.col("InvoiceDate").isNotNull())
+                    .select("InvoiceNo", "StockCode", F.col("InvoiceDate").cast("date").alias("day")).distinct())
     days = {r.day: r.n for r in sold.groupBy("day").agg(F.count_distinct("InvoiceNo").alias("n")).orderBy("day").collect()}
     trading, totals = list(days), np.array(list(days.values()), np.int64)
     place = {day: i for i, day in enumerate(trading)}
