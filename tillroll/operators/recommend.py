@@ -33,6 +33,7 @@ def recommend(bought: DataFrame, k: int = 10, rank: int = 16, seed: int = 7) ->
     have bought thousands.  Customers are therefore scored in tiers by the
     number of their products, each asking for enough to leave ``k`` new ones.
     """
+    bought = measured(bought)
     customers = measured(numbered_by_first_line(bought, "CustomerID", "customer", bounded=False))
     products = measured(numbered_by_first_line(bought, "StockCode", "product", bounded=False))
     known = measured(bought.join(customers, "CustomerID").join(products, "StockCode").select(
