@@ -3,11 +3,13 @@
 All texts, credentials and personal data here are made up for the tests.
 """
 
+import math
 import os
 import random
 import re
 import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -244,6 +246,32 @@ def test_language_model_counts_and_beats_word_counts(spark):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+@pytest.mark.parametrize("frequent", [0.001, 0.02, 1.0])
+def test_language_model_knows_whole_words_as_contexts(spark, frequent):
+    """Made-up words with one ending, each with a follower of its own."""
+    follower = {f"{a}{b}ing": f"{b}{a}ed" for a in "bcdfgklm" for b in "aeiou"}
+
+    def text(shift: int) -> str:
+        first = RANDOM.choices(list(follower), k=30)
+        after = list(follower.values())
+        return " ".join(f"{w} {after[(after.index(follower[w]) + shift) % len(after)]}" for w in first)
+
+    held = [i for i in range(3000) if zlib.crc32(str(i).encode()) % 7 == 2][:40]
+    learned = [i for i in range(3000) if zlib.crc32(str(i).encode()) % 7 != 2][:200]
+    rows = [(i, text(0)) for i in learned] + [(i, text(n % 2)) for n, i in enumerate(held)] + [(-1, ""), (-2, "neverseen")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r for r in language_model.score_corpus(table, 3, frequent).collect()}
+    right, swapped = ([found[i].score / 60 for i in held[n::2]] for n in (0, 1))
+    # After a known word its follower is nearly certain, so only every second word is a choice of 40.
+    assert min(right) > -1.0 and max(swapped) < -1.8
+    counts = Counter(w for i, t in rows if zlib.crc32(str(i).encode()) % 7 != 2 for w in [*t.split(), None])
+    n, v = sum(counts.values()), len(counts)
+    for i, t in rows:
+        base = sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in [*t.split(), None])
+        assert (found[i].train_tokens, found[i].n_known) == (n, sum(counts[w] > 0 for w in [*t.split(), None]))
+        assert found[i].base_score == pytest.approx(base)
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none = docs.limit(0)
     benchmark = spark.createDataFrame([(1, PASSAGE)], "item_id long, text string")
